@@ -219,3 +219,10 @@ def flagged_domains_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_total").alias("total"),
     )
     return out.where(F.col("flagged") > 0)
+
+
+def incremental_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge log files not yet stored into the query table; return the stored table."""
+    from nxguard.operators.incremental import ingest_new_log_files
+
+    return ingest_new_log_files(log_lines(spark, data_dir), TableStore.for_dataset(spark, data_dir))

@@ -27,7 +27,15 @@ LABELLED_SCHEMA = T.StructType(
 LABELLED_COLUMNS = [f.name for f in LABELLED_SCHEMA.fields]
 TEXT_COLUMNS = ("name", "thirdld", "sld", "tld")
 
-_CSV_OPTIONS = {"sep": ",", "header": "false", "quote": "", "emptyValue": "", "nullValue": ""}
+_CSV_OPTIONS = {
+    "sep": ",",
+    "header": "false",
+    "quote": "",
+    "emptyValue": "",
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def conform_labelled(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     one task (as a compressed log would be anyway) and split into numbered
     lines there. Hour-rotated resolver logs keep files to a task's size.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("log_file"), F.col("value")
     )
     lines = files.select(

@@ -74,7 +74,7 @@ def reject_reason(tokens: Column) -> Column:
         & t1.rlike(TIME_PATTERN)
     )
     return (
-        F.when(F.size(tokens) != TOKEN_COUNT, F.lit("tokens"))
+        F.when(F.coalesce(F.size(tokens), F.lit(0)) != TOKEN_COUNT, F.lit("tokens"))
         .when(~shape_ok, F.lit("shape"))
         .when(~client_ok, F.lit("client"))
         .when(~time_ok, F.lit("time"))

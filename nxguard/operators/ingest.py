@@ -25,11 +25,20 @@ QUERY_COLUMNS = [
 ]
 
 
+def with_tokens(df: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``_tokens``, the line split on single spaces, as a column of its own.
+
+    The split comes out of a generator (one row in, one row out), so the
+    optimiser can't inline it into the checks that filter on it: a filter
+    has no common-subexpression elimination and would split the line again
+    for every token it reads.
+    """
+    return df.select("*", F.explode(F.array(split_tokens(F.col(line_col)))).alias("_tokens"))
+
+
 def with_reason(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_tokens`` and ``reason`` (NULL for a well-formed line)."""
-    return df.withColumn("_tokens", split_tokens(F.col(line_col))).withColumn(
-        "reason", reject_reason(F.col("_tokens"))
-    )
+    return with_tokens(df, line_col).withColumn("reason", reject_reason(F.col("_tokens")))
 
 
 def add_domain_levels(df: DataFrame, name_col: str = "name", only_under: str | None = None) -> DataFrame:

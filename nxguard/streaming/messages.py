@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nxguard.functions.logline import reject_reason, split_tokens
-from nxguard.operators.ingest import QUERY_COLUMNS, parse_tokens
+from nxguard.functions.logline import reject_reason
+from nxguard.operators.ingest import QUERY_COLUMNS, parse_tokens, with_tokens
 from nxguard.sources.messages import MESSAGE_KEY
 
 MESSAGE_COLUMNS = ["topic", "msg_partition", "msg_offset", "msg_time"]
@@ -47,7 +47,7 @@ def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``reason`` (``envelope`` when no line could be extracted, else the first
     failing line check).
     """
-    lined = with_line(messages).withColumn("_tokens", split_tokens(F.col("line")))
+    lined = with_tokens(with_line(messages), "line")
     reason = F.when(F.col("line").isNull(), F.lit("envelope")).otherwise(reject_reason(F.col("_tokens")))
     reasoned = lined.withColumn("reason", reason)
     good = reasoned.where(F.col("reason").isNull())

@@ -17,7 +17,7 @@ from nxguard.operators.namemodel import attach_log_score, score_names
 from nxguard.operators.stats import attach, client_stats, domain_stats, query_volume
 from nxguard.plans.common import bigram_model, log_lines, parsed_and_rejected, victims
 from nxguard.operators.features import label_by_victims
-from nxguard.sources.store import TableStore
+from nxguard.sources.store import TableStore, shared_dir
 
 QUERY_TABLE = "queries"
 QUARANTINE_TABLE = "quarantine"
@@ -33,6 +33,18 @@ def queries(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -
     return distinct_lines(parsed.select(*LINE_KEY, *(cols or QUERY_COLUMNS)))
 
 
+def shared_queries(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:
+    """Parsed queries for a job that reads them more than once.
+
+    The projected, deduplicated queries are written once to the shared
+    checkpoint folder, so the raw log is scanned, parsed and shuffled once
+    however many aggregates and joins the job builds on them, and a lost
+    executor costs a re-read rather than a re-parse.
+    """
+    shared_dir(spark)
+    return queries(spark, data_dir, cols).checkpoint(eager=True)
+
+
 def reject_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that can't be parsed as queries, with the first failing check."""
     _, rejects = parsed_and_rejected(spark, data_dir)
@@ -157,20 +169,20 @@ def reverse_lookup_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_domain_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every query with its minute-and-domain ``gpm``, ``nsp`` and ``ipsp``."""
-    q = queries(spark, data_dir, ["minute", "sld", "name", "src_ip"])
+    q = shared_queries(spark, data_dir, ["minute", "sld", "name", "src_ip"])
     stats = domain_stats(q, keys=("minute", "sld"))
     return attach(q, stats, ["minute", "sld"]).select("log_file", "line_no", "minute", "sld", "gpm", "nsp", "ipsp")
 
 
 def attach_client_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every query with its minute-and-client ``ipc``."""
-    q = queries(spark, data_dir, ["minute", "src_ip"])
+    q = shared_queries(spark, data_dir, ["minute", "src_ip"])
     return attach(q, client_stats(q), ["minute", "src_ip"]).select("log_file", "line_no", "minute", "src_ip", "ipc")
 
 
 def attach_name_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every query with the logged bigram score of its name."""
-    q = queries(spark, data_dir, ["name"])
+    q = shared_queries(spark, data_dir, ["name"])
     scores = score_names(q, bigram_model(spark, data_dir))
     return attach_log_score(q, scores).select("log_file", "line_no", "name", "score")
 
@@ -183,14 +195,14 @@ def label_by_victim_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-query feature table straight from the raw log, labelled by the victim list."""
-    q = queries(spark, data_dir, ["minute", "sld", "ld3", "name", "src_ip"])
+    q = shared_queries(spark, data_dir, ["minute", "sld", "ld3", "name", "src_ip"])
     scores = score_names(q, bigram_model(spark, data_dir))
     return log_features_of(q, scores, victims(spark, data_dir))
 
 
 def rule_tree_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query flagged by the published depth-5 tree over its group's query count."""
-    q = queries(spark, data_dir, ["minute", "sld", "name"])
+    q = shared_queries(spark, data_dir, ["minute", "sld", "name"])
     rows = add_name_features(q, "name", "name", "sld").select(
         "log_file", "line_no", "minute", "sld", "name_len", "name_lvl", "is_arpa"
     )

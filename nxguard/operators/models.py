@@ -23,6 +23,9 @@ SCORING_FEATURES = ["gpm", "nsp", "ipsp", "name_len", "name_lvl", "is_arpa", "is
 
 _INPUT_PREFIX = "_in_"
 
+# Training rows per partition when a fit lays out its input.
+TRAIN_ROWS_PER_PARTITION = 50_000
+
 
 def feature_assembly(cols: list[str]) -> list:
     """Stages that turn feature columns into the ``features`` vector."""
@@ -70,13 +73,24 @@ def training_rows(df: DataFrame, partitions: int, order: list[str]) -> DataFrame
     return df.repartition(partitions, *order).sortWithinPartitions(*order)
 
 
-def fit(pipeline: Pipeline, rows: DataFrame, partitions: int = 8, order: list[str] | None = None) -> PipelineModel:
+def fit(pipeline: Pipeline, rows: DataFrame, partitions: int | None = None, order: list[str] | None = None) -> PipelineModel:
     """Fit on the labelled rows, held in executor memory (spilling to disk) while
-    the optimiser passes over them many times."""
+    the optimiser passes over them many times.
+
+    ``partitions`` defaults to one per :data:`TRAIN_ROWS_PER_PARTITION`
+    rows, at most the session's shuffle partitions: iterative optimisers run
+    one job per pass, and tiny partitions only add scheduling time. The
+    choice depends on the row count and the configuration alone, so a given
+    input is always laid out the same way.
+    """
     from pyspark import StorageLevel
 
+    labelled = rows.where(F.col("label").isNotNull())
+    if partitions is None:
+        cap = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(1, min(cap, -(-labelled.count() // TRAIN_ROWS_PER_PARTITION)))
     order = order or ["id", "label", *SCORING_FEATURES, "ipc"]
-    rows = training_rows(rows.where(F.col("label").isNotNull()), partitions, order).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = training_rows(labelled, partitions, order).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return pipeline.fit(rows)
     finally:

@@ -238,3 +238,51 @@ def incremental_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     from nxguard.operators.incremental import ingest_new_log_files
 
     return ingest_new_log_files(log_lines(spark, data_dir), TableStore.for_dataset(spark, data_dir))
+
+
+# Query types whose answers are much larger than the question, favoured by amplification.
+AMPLIFYING_TYPES = ["ANY", "TXT"]
+
+
+def amplification_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients asking amplifying query types, per minute.
+
+    One row per minute and client address with at least one ANY or TXT
+    query: ``queries`` from that client, ``amplifying`` of them ANY or TXT,
+    ``names`` distinct names asked and ``amplifying_share``. Spoofed
+    amplification sources ask few names, mostly of these types, at a high
+    rate; busy resolvers ask many names of ordinary types.
+    """
+    q = queries(spark, data_dir, ["minute", "src_ip", "name", "qtype"])
+    agg = q.groupBy("minute", "src_ip").agg(
+        F.count(F.lit(1)).alias("queries"),
+        F.count_if(F.upper("qtype").isin(AMPLIFYING_TYPES)).alias("amplifying"),
+        F.count_distinct("name").alias("names"),
+    )
+    return agg.where(F.col("amplifying") > 0).withColumn(
+        "amplifying_share", F.col("amplifying") / F.col("queries")
+    )
+
+
+def log_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log file: lines read, parsed and rejected, and the span of query times.
+
+    ``resolver`` is the file's directory. A file whose rejected share jumps,
+    or whose last query time stops short of its hour, points at a resolver
+    whose logging broke. Each line is checked once, in one pass.
+    """
+    from nxguard.functions.logline import time_columns
+    from nxguard.operators.ingest import with_reason
+
+    checked = with_reason(log_lines(spark, data_dir))
+    t = F.col("_tokens")
+    ts = F.when(F.col("reason").isNull(), time_columns(F.get(t, 0), F.get(t, 1))["ts"])
+    rows = distinct_lines(checked.select("log_file", "line_no", "reason", ts.alias("ts")))
+    return rows.groupBy("log_file").agg(
+        F.substring_index(F.first("log_file"), "/", 1).alias("resolver"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reason").isNull()).alias("parsed"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )

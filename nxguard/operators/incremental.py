@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nxguard.operators.ingest import LINE_KEY, QUERY_COLUMNS, distinct_lines, parse_query_lines
-from nxguard.sources.store import TableStore
+from nxguard.sources.store import TableStore, cluster_for_write
 
 
 def _write_partitions(df: DataFrame, path: str) -> None:
@@ -50,11 +50,13 @@ def ingest_new_log_files(
     queries, rejects = parse_query_lines(new_lines)
     queries = distinct_lines(queries.select(*LINE_KEY, *QUERY_COLUMNS)).persist()
     try:
+        files = new_lines.select("log_file").distinct().persist()
+        n_files = files.count()
         rejects_out = distinct_lines(rejects)
-        _write_partitions(rejects_out, store.path(quarantine))
-        _write_partitions(queries, store.path(table))
-        files = new_lines.select("log_file").distinct()
+        _write_partitions(rejects_out.repartition("log_file"), store.path(quarantine))
+        _write_partitions(cluster_for_write(queries, ["log_file"], queries.count(), n_files, LINE_KEY), store.path(table))
         files.write.mode("append").parquet(store.path(manifest))
+        files.unpersist()
     finally:
         queries.unpersist()
     return stored_queries(store, table)

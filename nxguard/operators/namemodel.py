@@ -41,7 +41,7 @@ def fit_bigram_model(names: DataFrame, name_col: str = "name", denominator: str
     """``pair`` and ``possibility`` from a name corpus.
 
     ``denominator="distinct"`` divides each count by the number of distinct
-    pairs, the original weighting, which can exceed 1. ``"total"`` divides by
+    pairs, the default weighting, which can exceed 1. ``"total"`` divides by
     all pair occurrences, giving probabilities. The denominator is one
     scalar computed by Spark; only that number reaches the driver.
     """
@@ -123,8 +123,8 @@ def score_names(
 def score_per_occurrence(names: DataFrame, scores: DataFrame, name_col: str = "name") -> DataFrame:
     """``name``, ``occurrences`` and ``score`` raised to the number of occurrences.
 
-    This restates scoring that ran once per input row and multiplied the
-    repeats together. Overflow gives plus or minus infinity by sign.
+    This is what scoring every input row and multiplying the repeats of a
+    name together gives. Overflow gives plus or minus infinity by sign.
     """
     occ = (
         names.select(prepare_name(F.col(name_col)).alias("name"))

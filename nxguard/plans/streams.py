@@ -20,7 +20,8 @@ from nxguard.sources.messages import read_message_files
 from nxguard.sources.store import TableStore
 from nxguard.sources.tables import STREAM_MESSAGES, table_path
 from nxguard.streaming import jobs
-from nxguard.streaming.sinks import latest_versions, run_to_end
+from nxguard.streaming.sinks import latest_versions, run_to_end, stored_batches
+from nxguard.streaming.messages import PARSED_SCHEMA, QUARANTINE_SCHEMA
 
 RUN_TO_END = {"availableNow": True}
 
@@ -52,14 +53,24 @@ def _aggregate_job(spark: SparkSession, data_dir: str, job: str, build, keys: li
     return latest_versions(spark, out, keys, schema)
 
 
+def _ingest_stream(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Run the stream ingest (parsed table and quarantine) to the end of the input."""
+    table, ckpt = _paths(spark, data_dir, "ingest")
+    quarantine, _ = _paths(spark, data_dir, "ingest_quarantine")
+    run_to_end(jobs.start_ingest(message_stream(spark, data_dir), table, quarantine, ckpt, RUN_TO_END))
+    return table, quarantine
+
+
 def stream_parse_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the stream into a stored query table, each message exactly once."""
-    return _append_job(spark, data_dir, "parsed", jobs.start_parse_to_table)
+    table, _ = _ingest_stream(spark, data_dir)
+    return stored_batches(spark, table, PARSED_SCHEMA)
 
 
 def stream_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages without a parsable query line, with the reason."""
-    return _append_job(spark, data_dir, "quarantine", jobs.start_quarantine)
+    _, quarantine = _ingest_stream(spark, data_dir)
+    return stored_batches(spark, quarantine, QUARANTINE_SCHEMA)
 
 
 def stream_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +143,10 @@ def stream_detect_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     v = store.replace(victims(spark, data_dir), "streams/detect/victims")
     rows, ckpt = _paths(spark, data_dir, "detect_rows")
     out, _ = _paths(spark, data_dir, "detect")
-    q = jobs.start_detection(spark, message_stream(spark, data_dir), classifier, model, v, rows, out, ckpt, RUN_TO_END)
+    quarantine, _ = _paths(spark, data_dir, "detect_quarantine")
+    q = jobs.start_detection(
+        spark, message_stream(spark, data_dir), classifier, model, v, rows, out, ckpt, RUN_TO_END, quarantine
+    )
     run_to_end(q)
     result = spark.read.parquet(out).withColumn("minute", F.col("minute").cast("long"))
     return result.select(*jobs.DETECT_COLUMNS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nxguard.functions.logline import reject_reason
 from nxguard.operators.ingest import QUERY_COLUMNS, parse_tokens, with_tokens
@@ -80,3 +81,27 @@ def minute_start(minute: Column) -> Column:
 
 
 PARSED_COLUMNS = [*MESSAGE_COLUMNS, *QUERY_COLUMNS]
+
+PARSED_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("msg_partition", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("msg_time", T.TimestampType()),
+        *[
+            T.StructField(c, {"ts": T.TimestampType(), "minute": T.LongType(), "msec": T.DoubleType(),
+                              "sec": T.DoubleType(), "min": T.DoubleType(), "src_port": T.IntegerType()}.get(c, T.StringType()))
+            for c in QUERY_COLUMNS
+        ],
+    ]
+)
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("msg_partition", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("msg_time", T.TimestampType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)

@@ -58,12 +58,15 @@ def fit_bigram_model(names: DataFrame, name_col: str = "name", denominator: str
 def cap_corpus(names: DataFrame, limit: int, name_col: str = "name") -> DataFrame:
     """The first ``limit`` prepared names in ascending byte order.
 
-    Equal names are interchangeable, so the choice is repeatable. Spark plans
-    this as a distributed top-k (each task keeps its ``limit`` smallest).
+    Equal names are interchangeable, so the choice is repeatable. Names are
+    ranked by a range-partitioned sort (see
+    :func:`nxguard.operators.ranking.sorted_index`), so a large cap never
+    funnels every task's candidates through one task.
     """
-    return names.select(prepare_name(F.col(name_col)).alias(name_col)).orderBy(
-        F.col(name_col).cast("binary")
-    ).limit(limit)
+    from nxguard.operators.ranking import sorted_index
+
+    prepared = names.select(prepare_name(F.col(name_col)).alias(name_col))
+    return sorted_index(prepared, name_col).where(F.col("idx") < limit).drop("idx")
 
 
 def _bigram_factors(names: DataFrame, model: DataFrame, floor: float) -> DataFrame:

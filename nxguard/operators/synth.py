@@ -37,29 +37,14 @@ def pick(u: Column, n: int | Column) -> Column:
 
 
 def indexed_names(names: DataFrame, name_col: str = "name") -> tuple[DataFrame, int]:
-    """Prepared non-empty names with a dense index in sorted order, and their count.
+    """Prepared non-empty names with a dense index in sorted order, and their count."""
+    from nxguard.operators.ranking import sorted_index
 
-    Sorting range-partitions the names; each partition numbers its rows and
-    adds the sizes of the partitions before it (a list with one number per
-    partition), so no task ever holds the whole corpus.
-    """
     prepared = names.select(prepare_name(F.col(name_col)).alias("name")).where(
         F.col("name").isNotNull() & (F.col("name") != "")
     )
-    ordered = prepared.orderBy("name").withColumn("_pid", F.spark_partition_id()).persist()
-    sizes = sorted((r["_pid"], r["count"]) for r in ordered.groupBy("_pid").count().collect())
-    offsets, running = {}, 0
-    for pid, count in sizes:
-        offsets[pid] = running
-        running += count
-    offset_map = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))]) if offsets else None
-    from pyspark.sql import Window
-
-    local = F.row_number().over(Window.partitionBy("_pid").orderBy("name")) - 1
-    indexed = ordered.select(
-        "name", (F.element_at(offset_map, F.col("_pid")) + local).cast("long").alias("idx")
-    ) if offset_map is not None else ordered.select("name", F.lit(None).cast("long").alias("idx"))
-    return indexed, running
+    indexed = sorted_index(prepared, "name").select("name", "idx")
+    return indexed, indexed.count()
 
 
 def random_label(seed: int, tick: Column, i: Column) -> Column:

@@ -64,3 +64,23 @@ def test_log_score_of_overflowing_product_is_finite(spark, model):
 def test_bigrams_keep_slashes_and_dots(spark):
     rows = name_bigrams(spark.createDataFrame([("  A/b. ",), ("x",)], "name string")).collect()
     assert [(r.name, r.pos, r.pair) for r in rows] == [("a/b", 1, "a/"), ("a/b", 2, "/b")]
+
+
+def test_cap_keeps_the_smallest_prepared_names(spark):
+    from nxguard.operators.namemodel import cap_corpus
+
+    raw = ["b.cn", " A.cn ", "a.cn.", "é.cn", "c.cn", "", "a.cn", "B.CN"]
+    df = spark.createDataFrame([(n,) for n in raw], "name string").repartition(3)
+    got = sorted(r.name for r in cap_corpus(df, 4).collect())
+    prepared = sorted(n.strip().lower().rstrip(".").encode() for n in raw)
+    assert got == sorted(p.decode() for p in prepared[:4])
+
+
+def test_sorted_index_is_dense_and_ordered(spark):
+    from nxguard.operators.ranking import sorted_index
+
+    names = [f"n{i % 37:03d}" for i in range(500)]
+    df = spark.createDataFrame([(n,) for n in names], "name string").repartition(7)
+    rows = sorted((r.idx, r.name) for r in sorted_index(df, "name").collect())
+    assert [i for i, _ in rows] == list(range(500))
+    assert [n for _, n in rows] == sorted(names)

@@ -41,6 +41,11 @@ def with_reason(df: DataFrame, line_col: str = "line") -> DataFrame:
     return with_tokens(df, line_col).withColumn("reason", reject_reason(F.col("_tokens")))
 
 
+def add_time_buckets(df: DataFrame, date_col: str = "date", time_col: str = "time") -> DataFrame:
+    """Add ``ts``, ``minute``, ``msec``, ``sec`` and ``min`` from date and time text columns."""
+    return df.withColumns(time_columns(F.col(date_col), F.col(time_col)))
+
+
 def add_domain_levels(df: DataFrame, name_col: str = "name", only_under: str | None = None) -> DataFrame:
     """Add ``tld``, ``sld``, ``ld3``, ``ld4`` and ``ld5`` of a normalised name column."""
     lv = df.withColumn("_levels", fused_levels(reversed_labels(F.lower(F.col(name_col))), only_under))

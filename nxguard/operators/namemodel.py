@@ -55,6 +55,15 @@ def fit_bigram_model(names: DataFrame, name_col: str = "name", denominator: str
     return counts.select("pair", (F.col("cnt") / F.lit(float(max(total, 1)))).alias("possibility"))
 
 
+def save_bigram_model(model: DataFrame, store, name: str = "bigram_model") -> DataFrame:
+    """Store a model, replacing any earlier one; returns the stored rows."""
+    return store.replace(model.select("pair", "possibility"), name)
+
+
+def load_bigram_model(store, name: str = "bigram_model") -> DataFrame:
+    return store.read(name).select("pair", "possibility")
+
+
 def cap_corpus(names: DataFrame, limit: int, name_col: str = "name") -> DataFrame:
     """The first ``limit`` prepared names in ascending byte order.
 

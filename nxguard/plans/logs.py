@@ -81,8 +81,10 @@ def query_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earliest_queries(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` earliest queries, ties broken by log file and line number."""
+    from nxguard.operators.limits import take_rows
+
     q = queries(spark, data_dir, ["ts", "name", "src_ip"])
-    return q.orderBy("ts", F.col("log_file").cast("binary"), "line_no").limit(n)
+    return take_rows(q, n, ["ts", F.col("log_file").cast("binary"), "line_no"])
 
 
 def ingest_query_logs(spark: SparkSession, data_dir: str) -> DataFrame:

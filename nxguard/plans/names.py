@@ -43,8 +43,11 @@ def bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_bigram_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the model (count over distinct pairs) and store it, replacing the old one."""
+    from nxguard.operators.namemodel import load_bigram_model, save_bigram_model
+
     store = TableStore.for_dataset(spark, data_dir)
-    return store.replace(bigram_model(spark, data_dir), MODEL_TABLE)
+    save_bigram_model(bigram_model(spark, data_dir), store, MODEL_TABLE)
+    return load_bigram_model(store, MODEL_TABLE)
 
 
 def bigram_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,11 @@ from nxguard.operators.ingest import LINE_KEY, QUERY_COLUMNS, distinct_lines, pa
 from nxguard.sources.store import TableStore, cluster_for_write
 
 
+# Tasks sharing one file's rejected lines: bounds the files per folder and
+# spreads a file that is mostly malformed.
+REJECT_BUCKETS = 16
+
+
 def _write_partitions(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
@@ -53,7 +58,8 @@ def ingest_new_log_files(
         files = new_lines.select("log_file").distinct().persist()
         n_files = files.count()
         rejects_out = distinct_lines(rejects)
-        _write_partitions(rejects_out.repartition("log_file"), store.path(quarantine))
+        spread = F.pmod(F.xxhash64("line_no"), F.lit(REJECT_BUCKETS))
+        _write_partitions(rejects_out.repartition(F.col("log_file"), spread), store.path(quarantine))
         _write_partitions(cluster_for_write(queries, ["log_file"], queries.count(), n_files, LINE_KEY), store.path(table))
         files.write.mode("append").parquet(store.path(manifest))
         files.unpersist()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from nxguard.functions.text import prepare_name
 from nxguard.operators.joins import broadcast_if_small
+from nxguard.sources.store import shared_dir
 
 # Weight of a pair missing from the model.
 UNSEEN_PAIR_WEIGHT = 1e-11
@@ -43,9 +44,12 @@ def fit_bigram_model(names: DataFrame, name_col: str = "name", denominator: str
     ``denominator="distinct"`` divides each count by the number of distinct
     pairs, the default weighting, which can exceed 1. ``"total"`` divides by
     all pair occurrences, giving probabilities. The denominator is one
-    scalar computed by Spark; only that number reaches the driver.
+    scalar computed by Spark; only that number reaches the driver. The pair
+    counts (one row per distinct pair) are checkpointed, so the corpus is
+    read once for the denominator, the broadcast size check and every use.
     """
-    counts = count_bigrams(name_bigrams(names, name_col))
+    shared_dir(names.sparkSession)
+    counts = count_bigrams(name_bigrams(names, name_col)).checkpoint(eager=True)
     if denominator == "distinct":
         total = counts.count()
     elif denominator == "total":

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nxguard.functions.features import is_arpa, is_nameserver, name_length, name_level, rule_tree, rule_tree_flag_count, rule_tree_group_counts
 from nxguard.operators.features import add_name_features, level_spaces as level_spaces_of, log_features as log_features_of
-from nxguard.operators.ingest import LINE_KEY, QUERY_COLUMNS, add_domain_levels, distinct_lines, parse_tokens, split_malformed
+from nxguard.operators.ingest import LINE_KEY, QUERY_COLUMNS, add_domain_levels, distinct_lines, parse_query_lines, parse_tokens, split_malformed
 from nxguard.operators.namemodel import attach_log_score, score_names
 from nxguard.operators.stats import attach, client_stats, domain_stats, query_volume
 from nxguard.plans.common import bigram_model, log_lines, parsed_and_rejected, victims
@@ -88,11 +88,18 @@ def earliest_queries(spark: SparkSession, data_dir: str, n: int = 100) -> DataFr
 
 
 def ingest_query_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the whole log, store the query table and the quarantine, replacing both."""
+    """Parse the whole log, store the query table and the quarantine, replacing both.
+
+    The query table needs every field, so lines read twice are dropped
+    before parsing: three raw columns cross the shuffle instead of twenty
+    parsed ones. Rejects are few and are deduplicated after the checks.
+    """
     store = TableStore.for_dataset(spark, data_dir)
-    parsed, rejects = parsed_and_rejected(spark, data_dir)
+    lines = log_lines(spark, data_dir)
+    _, rejects = parse_query_lines(lines)
     store.replace(distinct_lines(rejects).select("log_file", "line_no", "line", "reason"), QUARANTINE_TABLE)
-    return store.replace(distinct_lines(parsed).select(*LINE_KEY, *QUERY_COLUMNS), QUERY_TABLE)
+    parsed, _ = parse_query_lines(distinct_lines(lines))
+    return store.replace(parsed.select(*LINE_KEY, *QUERY_COLUMNS), QUERY_TABLE)
 
 
 def _per_group_rates(spark: SparkSession, data_dir: str, **kw) -> DataFrame:

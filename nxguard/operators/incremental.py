@@ -52,8 +52,9 @@ def ingest_new_log_files(
         else store.spark.createDataFrame([], "log_file string")
     )
     new_lines = lines.join(done, on="log_file", how="left_anti")
-    queries, rejects = parse_query_lines(new_lines)
-    queries = distinct_lines(queries.select(*LINE_KEY, *QUERY_COLUMNS)).persist()
+    _, rejects = parse_query_lines(new_lines)
+    queries, _ = parse_query_lines(distinct_lines(new_lines))
+    queries = queries.select(*LINE_KEY, *QUERY_COLUMNS).persist()
     try:
         files = new_lines.select("log_file").distinct().persist()
         n_files = files.count()

@@ -23,14 +23,25 @@ QUERY_TABLE = "queries"
 QUARANTINE_TABLE = "quarantine"
 
 
+# From this many parsed columns on, the raw line is the smaller thing to shuffle.
+RAW_DEDUP_MIN_COLUMNS = 6
+
+
 def queries(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -> DataFrame:
     """Parsed queries of the log, each ``(log_file, line_no)`` once.
 
-    ``cols`` picks the query-table columns a job needs; only they are
-    computed and shuffled by the deduplication.
+    ``cols`` picks the query-table columns a job needs. Lines read twice are
+    dropped by a shuffle of whichever is narrower: the few parsed columns a
+    job needs (parse, then deduplicate) or the raw line (deduplicate, then
+    parse). Both give the same rows.
     """
-    parsed, _ = parsed_and_rejected(spark, data_dir)
-    return distinct_lines(parsed.select(*LINE_KEY, *(cols or QUERY_COLUMNS)))
+    cols = list(cols or QUERY_COLUMNS)
+    lines = log_lines(spark, data_dir)
+    if len(cols) >= RAW_DEDUP_MIN_COLUMNS:
+        parsed, _ = parse_query_lines(distinct_lines(lines))
+        return parsed.select(*LINE_KEY, *cols)
+    parsed, _ = parse_query_lines(lines)
+    return distinct_lines(parsed.select(*LINE_KEY, *cols))
 
 
 def shared_queries(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:

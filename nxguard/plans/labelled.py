@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nxguard.operators.evaluate import classification_metrics as metrics_of
 from nxguard.operators.evaluate import confusion_matrix as confusion_of

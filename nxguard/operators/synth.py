@@ -70,52 +70,76 @@ def random_ipv4(seed: int, tick: Column) -> Column:
     return F.concat_ws(".", *[F.shiftright(bits, s).bitwiseAND(255).cast("string") for s in (24, 16, 8, 0)])
 
 
-def generate_training_set(
-    spark: SparkSession,
-    names: DataFrame,
-    victims: list[str],
-    amp_addresses: list[str],
-    listed: list[str],
-    minutes: int = 60,
-    amp_rate: float = 0.5,
-    random_rate: float = 0.5,
-    seed: int = 7,
-    start_ms: int = 1710925200000,
-) -> DataFrame:
-    """Labelled rows with the nine-column schema, ordered by nothing."""
-    corpus, n_names = indexed_names(names)
-    if n_names == 0:
-        raise ValueError("the name corpus has no usable names")
-    ticks = spark.range(minutes * 60_000).select(F.col("id").alias("tick"))
+def synth_amplification(ticks: DataFrame, corpus: DataFrame, n_names: int, addresses: list[str], rate: float, seed: int) -> DataFrame:
+    """Amplification rows: a drawn corpus name from one of a few spoofed addresses."""
     t = F.col("tick")
-    ordinary_rate = min(1.0, 1.0 - amp_rate + random_rate)
-
-    amp = ticks.where(uniform(seed, "amp", t) < amp_rate).select(
+    draws = ticks.where(uniform(seed, "amp", t) < rate).select(
         "tick",
         pick(uniform(seed, "amp_name", t), n_names).alias("idx"),
-        F.element_at(F.array(*[F.lit(a) for a in amp_addresses]), (pick(uniform(seed, "amp_addr", t), len(amp_addresses)) + 1).cast("int")).alias("src_ip"),
+        F.element_at(
+            F.array(*[F.lit(a) for a in addresses]), (pick(uniform(seed, "amp_addr", t), len(addresses)) + 1).cast("int")
+        ).alias("src_ip"),
         F.lit("amp").alias("kind"),
     )
-    ordinary = ticks.where(uniform(seed, "ordinary", t) < ordinary_rate).select(
+    return draws.join(broadcast_if_small(corpus), on="idx", how="inner").drop("idx")
+
+
+def synth_benign(ticks: DataFrame, corpus: DataFrame, n_names: int, rate: float, seed: int) -> DataFrame:
+    """Ordinary rows: a drawn corpus name from a random IPv4 address."""
+    t = F.col("tick")
+    draws = ticks.where(uniform(seed, "ordinary", t) < rate).select(
         "tick",
         pick(uniform(seed, "ordinary_name", t), n_names).alias("idx"),
         random_ipv4(seed, t).alias("src_ip"),
         F.lit("ordinary").alias("kind"),
     )
-    lookup = broadcast_if_small(corpus)
-    drawn = amp.unionByName(ordinary).join(lookup, on="idx", how="inner").drop("idx")
+    return draws.join(broadcast_if_small(corpus), on="idx", how="inner").drop("idx")
 
+
+def synth_random_subdomain(ticks: DataFrame, victims: list[str], rate: float, seed: int) -> DataFrame:
+    """Flood rows: 1 to 4 random labels under a victim domain, from a random address."""
+    t = F.col("tick")
     k = label_count(uniform(seed, "label_count", t))
     labels = F.transform(F.sequence(F.lit(1), k), lambda i: random_label(seed, t, i))
     victim = F.element_at(F.array(*[F.lit(v) for v in victims]), (pick(uniform(seed, "victim", t), len(victims)) + 1).cast("int"))
-    flood = ticks.where(uniform(seed, "random", t) < random_rate).select(
+    return ticks.where(uniform(seed, "random", t) < rate).select(
         "tick",
         F.concat(F.array_join(labels, "."), F.lit("."), victim, F.lit(".cn")).alias("name"),
         random_ipv4(seed + 1, t).alias("src_ip"),
         F.lit("random").alias("kind"),
     )
-    rows = drawn.unionByName(flood)
-    ms = F.lit(start_ms) + F.col("tick")
+
+
+def generate_training_set(
+    spark: SparkSession,
+    names: DataFrame,
+    victims: list[str],
+    amp_addresses: list[str],
+    listed: list[str],
+    minutes: int = 60,
+    amp_rate: float = 0.5,
+    random_rate: float = 0.5,
+    seed: int = 7,
+    start_ms: int = 1710925200000,
+) -> DataFrame:
+    """Labelled rows with the nine-column schema, ordered by nothing.
+
+    Per millisecond tick: an amplification row with chance ``amp_rate``, an
+    ordinary row with chance ``min(1, 1 - amp_rate + random_rate)`` and a
+    random-subdomain row with chance ``random_rate``, independently.
+    """
+    corpus, n_names = indexed_names(names)
+    if n_names == 0:
+        raise ValueError("the name corpus has no usable names")
+    ticks = spark.range(minutes * 60_000).select(F.col("id").alias("tick"))
+    ordinary_rate = min(1.0, 1.0 - amp_rate + random_rate)
+    rows = (
+        synth_amplification(ticks, corpus, n_names, amp_addresses, amp_rate, seed)
+        .unionByName(synth_benign(ticks, corpus, n_names, ordinary_rate, seed))
+        .unionByName(synth_random_subdomain(ticks, victims, random_rate, seed))
+    )
+    t = F.col("tick")
+    ms = F.lit(start_ms) + t
     leveled = add_domain_levels(rows.withColumn("_lname", F.lower("name")), "_lname")
     label = F.when(F.col("kind") != "ordinary", 1.0).when(F.col("sld").isin(listed), 1.0).otherwise(0.0)
     out = leveled.select(

@@ -8,7 +8,7 @@ the name, and ``is_arpa`` (0.0 for reverse lookups).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nxguard.functions.features import is_arpa, is_nameserver, name_length, name_level, rule_tree
@@ -153,17 +153,30 @@ def level_domains(queries: DataFrame) -> DataFrame:
     )
 
 
-def level_spaces(queries: DataFrame, approx: bool = False, rsd: float = 0.02) -> DataFrame:
+def approx_distinct(col: str, lg_k: int = 12) -> Column:
+    """Distinct count from a DataSketches HLL sketch with ``2^lg_k`` buckets.
+
+    The sketch counts exactly while a group is small (its list and set
+    modes) and switches to HLL above that, with about ``1.04 / 2^(lg_k/2)``
+    relative error (1.6% at the default). It merges map-side, so a hot group
+    costs one sketch per task, and small groups stay small in memory. Spark's
+    ``approx_count_distinct`` keeps full registers from the first value and
+    can miscount groups of a few values when two of them share a register.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+
+
+def level_spaces(queries: DataFrame, approx: bool = False) -> DataFrame:
     """Distinct names and client addresses per minute, level and domain.
 
-    ``approx=True`` uses HyperLogLog++ sketches (``rsd`` relative standard
-    deviation), which merge map-side and keep memory per group fixed. Counts
-    of 0 and 1 are exact either way.
+    ``approx=True`` uses mergeable sketches (:func:`approx_distinct`) in
+    place of exact distinct counts, which need every (group, value) pair
+    shuffled.
     """
     rows = level_domains(queries)
     if approx:
-        names = F.approx_count_distinct("name", rsd)
-        clients = F.approx_count_distinct("src_ip", rsd)
+        names = approx_distinct("name")
+        clients = approx_distinct("src_ip")
     else:
         names = F.count_distinct("name")
         clients = F.count_distinct("src_ip")

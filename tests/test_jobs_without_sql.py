@@ -9,9 +9,13 @@ from nxguard.operators.evaluate import classification_metrics
 from nxguard.plans import labelled, logs, models, streams
 
 
-def test_level_spaces_approx_within_bounds(spark, sf_mid):
-    exact = logs.level_spaces(spark, sf_mid).withColumnsRenamed({"names": "en", "clients": "ec"})
-    approx = logs.level_spaces_approx(spark, sf_mid)
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_level_spaces_approx_within_bounds(spark, folder):
+    from tests.conftest import data_root
+
+    data_dir = os.path.join(data_root(), folder)
+    exact = logs.level_spaces(spark, data_dir).withColumnsRenamed({"names": "en", "clients": "ec"})
+    approx = logs.level_spaces_approx(spark, data_dir)
     joined = exact.join(approx, ["minute", "level", "domain"], "full").collect()
     assert all(r.en is not None and r.names is not None for r in joined)
     for exact_col, est_col in (("en", "names"), ("ec", "clients")):

@@ -68,9 +68,10 @@ def build_feature_table(labelled: DataFrame, scores: DataFrame, distinct_spaces:
         "min", "id", "src_ip", "label", "_n", "_s", "_t3",
         F.when(F.col("_has_name"), F.col("_n")).alias("_name_or_null"),
     )
-    dstats = domain_stats(
-        rows, keys=("min", "_s"), distinct=distinct_spaces, name_col="_name_or_null", ip_col="src_ip"
-    )
+    # Plain counts count rows whose name is present; distinct counts count the
+    # distinct prepared names, where a missing name is the empty name.
+    name_col = "_n" if distinct_spaces else "_name_or_null"
+    dstats = domain_stats(rows, keys=("min", "_s"), distinct=distinct_spaces, name_col=name_col, ip_col="src_ip")
     cstats = client_stats(rows, keys=("min", "src_ip"))
     joined = attach(attach(rows, dstats, ["min", "_s"]), cstats, ["min", "src_ip"])
     featured = add_name_features(joined, "_n", "_t3", "_s")

@@ -146,8 +146,12 @@ def describe_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_attacks_in_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify every parsed log query with the saved forest; store the predictions."""
+    """Classify every parsed log query with the saved forest; store the predictions.
+
+    Lines that fail the checks are stored in the job's quarantine table.
+    """
     store = _store(spark, data_dir)
+    store.replace(log_jobs.reject_malformed_lines(spark, data_dir), "log_predictions_quarantine")
     model = saved_forest(spark, data_dir)
     features = log_jobs.log_features(spark, data_dir)
     pred = predict(model, features).select(*features.columns, "prediction")

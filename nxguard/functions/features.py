@@ -19,9 +19,13 @@ def name_level(name: Column) -> Column:
     return F.when(F.coalesce(name, F.lit("")) == "", F.lit(0)).otherwise(dots + 1).cast("int")
 
 
-def is_nameserver(ld3: Column, labels: list[str] | None = None, invert: bool = False) -> Column:
-    """1.0 when the third level is a numbered name server, else 0.0."""
-    hit = F.lower(F.coalesce(ld3, F.lit(""))).isin(labels or NAMESERVER_LABELS)
+def is_nameserver(ld3: Column, max_n: int = 20, invert: bool = False) -> Column:
+    """1.0 when the third level is one of ``ns1`` .. ``ns<max_n>``, else 0.0.
+
+    ``invert=True`` swaps the two values.
+    """
+    labels = NAMESERVER_LABELS if max_n == 20 else [f"ns{i}" for i in range(1, max_n + 1)]
+    hit = F.lower(F.coalesce(ld3, F.lit(""))).isin(labels)
     return F.when(hit, F.lit(0.0 if invert else 1.0)).otherwise(F.lit(1.0 if invert else 0.0))
 
 

@@ -25,8 +25,20 @@ def add_split_side(df: DataFrame, train: float = 0.7, seed: int = 42, id_col: st
     )
 
 
-def split_train_test(df: DataFrame, train: float = 0.7, seed: int = 42, id_col: str = "id") -> tuple[DataFrame, DataFrame]:
-    """``(train_rows, test_rows)`` by the seeded id rule."""
+def split_train_test(
+    df: DataFrame, train: float = 0.7, seed: int = 42, id_col: str = "id", method: str = "hash"
+) -> tuple[DataFrame, DataFrame]:
+    """``(train_rows, test_rows)``.
+
+    ``method="hash"`` uses the seeded id rule. ``method="random"`` uses
+    Spark's ``randomSplit``, which draws per row and depends on how the
+    rows are partitioned, so it is repeatable only for a fixed layout.
+    """
+    if method == "random":
+        train_rows, test_rows = df.randomSplit([train, 1.0 - train], seed)
+        return train_rows, test_rows
+    if method != "hash":
+        raise ValueError(f"unknown split method {method!r}")
     sided = add_split_side(df, train, seed, id_col)
     return (
         sided.where(F.col("side") == "train").drop("side"),

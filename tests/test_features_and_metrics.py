@@ -100,3 +100,11 @@ def test_metrics_match_spark_evaluator(spark):
 
 def test_error_rate_without_attacks_is_null(spark):
     assert error_rates(predictions(spark, 0, 0, 2, 4)).first().fnr is None
+
+
+def test_nameserver_flag_stream_form(spark):
+    from nxguard.functions.features import is_nameserver
+
+    df = spark.createDataFrame([("ns10",), ("ns11",), ("www",)], "ld3 string")
+    got = [r[0] for r in df.select(is_nameserver(F.col("ld3"), max_n=10, invert=True)).collect()]
+    assert got == [0.0, 1.0, 1.0]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nxguard.functions.text import prepare_name
-from nxguard.operators.joins import broadcast_if_small
+from nxguard.operators.joins import BROADCAST_MAX_ROWS
 from nxguard.sources.store import shared_dir
 
 # Weight of a pair missing from the model.
@@ -46,17 +46,20 @@ def fit_bigram_model(names: DataFrame, name_col: str = "name", denominator: str
     all pair occurrences, giving probabilities. The denominator is one
     scalar computed by Spark; only that number reaches the driver. The pair
     counts (one row per distinct pair) are checkpointed, so the corpus is
-    read once for the denominator, the broadcast size check and every use.
+    read once. The model comes back marked for broadcast when its number of
+    pairs, known from that pass, is under the broadcast bound.
     """
     shared_dir(names.sparkSession)
     counts = count_bigrams(name_bigrams(names, name_col)).checkpoint(eager=True)
+    n_pairs = counts.count()
     if denominator == "distinct":
-        total = counts.count()
+        total = n_pairs
     elif denominator == "total":
         total = counts.agg(F.sum("cnt")).first()[0] or 0
     else:
         raise ValueError(f"unknown denominator {denominator!r}")
-    return counts.select("pair", (F.col("cnt") / F.lit(float(max(total, 1)))).alias("possibility"))
+    model = counts.select("pair", (F.col("cnt") / F.lit(float(max(total, 1)))).alias("possibility"))
+    return F.broadcast(model) if n_pairs <= BROADCAST_MAX_ROWS else model
 
 
 def save_bigram_model(model: DataFrame, store, name: str = "bigram_model") -> DataFrame:
@@ -88,8 +91,9 @@ def _bigram_factors(names: DataFrame, model: DataFrame, floor: float) -> DataFra
     exploded = names.select(
         "name", F.explode_outer(F.when(length >= 2, F.sequence(F.lit(1), length - 1))).alias("pos")
     ).withColumn("pair", F.substring("name", F.col("pos"), 2))
-    lookup = broadcast_if_small(model.select("pair", "possibility"))
-    joined = exploded.join(lookup, on="pair", how="left")
+    # A fitted model carries a broadcast mark when it is small; a model read
+    # from storage is left to adaptive execution's size check.
+    joined = exploded.join(model.select("pair", "possibility"), on="pair", how="left")
     factor = F.when(F.col("pos").isNotNull(), F.log(F.coalesce(F.col("possibility"), F.lit(floor))))
     return joined.select("name", factor.alias("f"))
 

@@ -65,6 +65,33 @@ def dedup_stream_messages(messages: DataFrame, window: str = REDELIVERY_WINDOW)
     return messages.withWatermark("msg_time", window).dropDuplicates([*MESSAGE_KEY, "msg_time"])
 
 
+def first_arrivals(messages: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
+    """Messages grouped by key, with the batches in which the key was first and last seen.
+
+    A streaming aggregate (run in update mode) instead of a deduplication
+    operator: its partial aggregate combines copies inside each task before
+    the shuffle, so a message redelivered many times costs one row per task.
+    ``current_timestamp()`` is the batch time, so a key first seen in the
+    batch being written has ``_first_seen == _last_seen``; keep those rows
+    with :func:`new_in_batch` to store each message once.
+    """
+    return (
+        messages.withWatermark("msg_time", window)
+        .withColumn("_seen", F.current_timestamp())
+        .groupBy(*MESSAGE_KEY, "msg_time")
+        .agg(
+            F.first("value").alias("value"),
+            F.min("_seen").alias("_first_seen"),
+            F.max("_seen").alias("_last_seen"),
+        )
+    )
+
+
+def new_in_batch(batch: DataFrame) -> DataFrame:
+    """Rows of a :func:`first_arrivals` batch whose key was first seen in this batch."""
+    return batch.where(F.col("_first_seen") == F.col("_last_seen")).drop("_first_seen", "_last_seen")
+
+
 def dedup_messages(messages: DataFrame) -> DataFrame:
     """Drop redelivered copies of a message table (batch)."""
     return messages.dropDuplicates(MESSAGE_KEY)

@@ -41,12 +41,6 @@ def _paths(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
     return store.path(f"streams/{job}/out"), store.path(f"streams/{job}/checkpoint")
 
 
-def _append_job(spark: SparkSession, data_dir: str, job: str, start) -> DataFrame:
-    out, ckpt = _paths(spark, data_dir, job)
-    run_to_end(start(message_stream(spark, data_dir), out, ckpt, RUN_TO_END))
-    return spark.read.parquet(out)
-
-
 def _aggregate_job(spark: SparkSession, data_dir: str, job: str, build, keys: list[str], schema) -> DataFrame:
     out, ckpt = _paths(spark, data_dir, job)
     run_to_end(jobs.start_aggregate(build(message_stream(spark, data_dir)), out, ckpt, RUN_TO_END))
@@ -75,7 +69,9 @@ def stream_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queries that arrived more than a minute after they were asked."""
-    return _append_job(spark, data_dir, "arrival_lag", jobs.start_arrival_lag)
+    out, ckpt = _paths(spark, data_dir, "arrival_lag")
+    run_to_end(jobs.start_arrival_lag(message_stream(spark, data_dir), out, ckpt, RUN_TO_END))
+    return stored_batches(spark, out, jobs.ARRIVAL_LAG_SCHEMA)
 
 
 def stream_enrich_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +79,9 @@ def stream_enrich_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.for_dataset(spark, data_dir)
     scores = store.replace(log_name_score(spark, data_dir).select("name", "score"), "streams/enrich_scores/table")
 
-    def start(messages, out, ckpt, trigger):
-        return jobs.start_enrich_scores(messages, scores, out, ckpt, trigger)
-
-    return _append_job(spark, data_dir, "enrich_scores", start)
+    out, ckpt = _paths(spark, data_dir, "enrich_scores")
+    run_to_end(jobs.start_enrich_scores(message_stream(spark, data_dir), scores, out, ckpt, RUN_TO_END))
+    return stored_batches(spark, out, jobs.ENRICH_SCHEMA)
 
 
 def stream_windowed_domain_stats(spark: SparkSession, data_dir: str) -> DataFrame:

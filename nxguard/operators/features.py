@@ -135,8 +135,11 @@ def prediction_report(features: DataFrame) -> DataFrame:
     return rule_tree_predictions(rows, ["min", "_g"], "_c").select(*REPORT_COLUMNS)
 
 
-def level_domains(queries: DataFrame) -> DataFrame:
-    """One row per query and non-empty level k: ``level`` and ``domain`` (levels 1..k joined by ``|``)."""
+def level_domains(queries: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per query and non-empty level k: ``level`` and ``domain`` (levels 1..k joined by ``|``).
+
+    ``keep`` names extra columns to carry along, such as an event time.
+    """
     levels = F.array("tld", "sld", "ld3", "ld4", "ld5")
     entries = F.filter(
         F.transform(
@@ -149,8 +152,9 @@ def level_domains(queries: DataFrame) -> DataFrame:
         ),
         lambda e: e["_here"] != "",
     )
-    return queries.select("minute", "name", "src_ip", F.explode(entries).alias("e")).select(
-        "minute", F.col("e.level").cast("int").alias("level"), F.col("e.domain").alias("domain"), "name", "src_ip"
+    extra = list(keep or [])
+    return queries.select(*extra, "minute", "name", "src_ip", F.explode(entries).alias("e")).select(
+        *extra, "minute", F.col("e.level").cast("int").alias("level"), F.col("e.domain").alias("domain"), "name", "src_ip"
     )
 
 

@@ -105,6 +105,14 @@ def stream_distinct_client_space_approx(spark: SparkSession, data_dir: str) -> D
     )
 
 
+def stream_level_spaces_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event minute, level and domain: estimated distinct names and clients."""
+    return _aggregate_job(
+        spark, data_dir, "level_spaces_approx", jobs.windowed_level_spaces_approx,
+        ["minute", "level", "domain"], jobs.LEVEL_SPACES_SCHEMA,
+    )
+
+
 def stream_rule_tree_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event minute, domains with queries flagged by the rule tree."""
     counts = _aggregate_job(

@@ -78,3 +78,18 @@ def test_micro_batch_features_in_one_batch(spark, sf_mid):
 def test_feature_table_is_stored(spark, sf_mid):
     stored = labelled.build_feature_table(spark, sf_mid)
     assert stored.count() == spark.read.parquet(os.path.join(sf_mid, "labelled_queries.parquet")).count()
+
+
+def test_stream_level_spaces_approx_within_bounds(spark, sf_mid):
+    from nxguard.operators.features import level_spaces as exact_level_spaces
+    from nxguard.streaming.messages import counted, split_messages
+
+    est = streams.stream_level_spaces_approx(spark, sf_mid)
+    msgs = spark.read.parquet(os.path.join(sf_mid, "stream_messages.parquet"))
+    parsed, _ = split_messages(msgs.dropDuplicates(["topic", "msg_partition", "msg_offset"]))
+    exact = exact_level_spaces(counted(parsed)).withColumnsRenamed({"names": "en", "clients": "ec"})
+    joined = exact.join(est, ["minute", "level", "domain"], "full").collect()
+    assert joined and all(r.en is not None and r.names is not None for r in joined)
+    for r in joined:
+        for e, a in ((r.en, r.names), (r.ec, r.clients)):
+            assert a == e if e <= 1 else abs(a - e) <= 0.1 * e

@@ -1,8 +1,8 @@
 """Jobs over the raw resolver query log (``query_lines``).
 
 Every job parses lines with column expressions, drops lines read twice
-(equal ``log_file`` and ``line_no``) after projecting only what it needs,
-and then aggregates or joins on plain keys.
+(equal ``log_file`` and ``line_no``) with the narrowest shuffle it can, and
+then aggregates or joins on plain keys.
 """
 
 from __future__ import annotations
@@ -10,13 +10,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nxguard.functions.features import is_arpa, is_nameserver, name_length, name_level, rule_tree, rule_tree_flag_count, rule_tree_group_counts
-from nxguard.operators.features import add_name_features, level_spaces as level_spaces_of, log_features as log_features_of
-from nxguard.operators.ingest import LINE_KEY, QUERY_COLUMNS, add_domain_levels, distinct_lines, parse_query_lines, parse_tokens, split_malformed
+from nxguard.functions.features import (
+    is_arpa,
+    is_nameserver,
+    name_length,
+    name_level,
+    rule_tree,
+    rule_tree_flag_count,
+    rule_tree_group_counts,
+)
+from nxguard.operators.features import add_name_features, label_by_victims
+from nxguard.operators.features import level_spaces as level_spaces_of
+from nxguard.operators.features import log_features as log_features_of
+from nxguard.operators.ingest import (
+    LINE_KEY,
+    QUERY_COLUMNS,
+    add_domain_levels,
+    distinct_lines,
+    parse_query_lines,
+    parse_tokens,
+    split_malformed,
+)
 from nxguard.operators.namemodel import attach_log_score, score_names
 from nxguard.operators.stats import attach, client_stats, domain_stats, query_volume
 from nxguard.plans.common import bigram_model, log_lines, parsed_and_rejected, victims
-from nxguard.operators.features import label_by_victims
 from nxguard.sources.store import TableStore, shared_dir
 
 QUERY_TABLE = "queries"

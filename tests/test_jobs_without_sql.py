@@ -93,3 +93,25 @@ def test_stream_level_spaces_approx_within_bounds(spark, sf_mid):
     for r in joined:
         for e, a in ((r.en, r.names), (r.ec, r.clients)):
             assert a == e if e <= 1 else abs(a - e) <= 0.1 * e
+
+
+def test_every_line_lands_once_in_table_or_quarantine(spark, sf_mid):
+    from nxguard.sources.store import TableStore
+
+    stored = logs.ingest_query_logs(spark, sf_mid).select("log_file", "line_no")
+    quarantine = TableStore.for_dataset(spark, sf_mid).read(logs.QUARANTINE_TABLE).select("log_file", "line_no")
+    keys = spark.read.parquet(os.path.join(sf_mid, "query_lines.parquet")).select("log_file", "line_no").distinct()
+    both = stored.unionByName(quarantine)
+    assert both.count() == keys.count()
+    assert both.distinct().count() == both.count()
+    assert keys.exceptAll(both).count() == 0
+
+
+def test_every_record_lands_once_in_stream_table_or_quarantine(spark, sf_mid):
+    key = ["topic", "msg_partition", "msg_offset"]
+    parsed = streams.stream_parse_to_table(spark, sf_mid).select(*key)
+    quarantined = streams.stream_reject_quarantine(spark, sf_mid).select(*key)
+    records = spark.read.parquet(os.path.join(sf_mid, "stream_messages.parquet")).select(*key).distinct()
+    both = parsed.unionByName(quarantined)
+    assert both.count() == records.count() == both.distinct().count()
+    assert records.exceptAll(both).count() == 0

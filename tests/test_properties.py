@@ -42,3 +42,39 @@ def test_feature_rows_are_preserved_and_partition_free(spark, data):
     assert sorted(one.collect()) == sorted(many.collect())
     cells = confusion_matrix(prediction_report(one)).first()
     assert cells.tp + cells.tn + cells.fp + cells.fn == len(data)
+
+
+GOOD_LINE = (
+    "12-Mar-2024 15:07:36.685 queries: info: client 10.52.69.247#49198 (a.b.example.cn): "
+    "query: a.b.example.cn IN A + (198.18.0.54)"
+)
+
+
+@st.composite
+def mutated_lines(draw):
+    # Made-up log lines: a valid line with random edits, some of them malformed.
+    line = GOOD_LINE
+    for _ in range(draw(st.integers(0, 3))):
+        pos = draw(st.integers(0, len(line)))
+        edit = draw(st.sampled_from(["insert", "delete"]))
+        if edit == "insert":
+            line = line[:pos] + draw(st.text(alphabet=" #():.-9aZ\\té{}\"", min_size=1, max_size=3)) + line[pos:]
+        else:
+            line = line[:pos] + line[pos + draw(st.integers(1, 4)):]
+    return line
+
+
+@SETTINGS
+@given(lines=st.lists(mutated_lines(), min_size=1, max_size=40))
+def test_every_line_is_parsed_or_rejected(spark, lines):
+    from nxguard.operators.ingest import parse_query_lines
+
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "log_file string, line_no bigint, line string")
+    parsed, rejected = parse_query_lines(df)
+    got_parsed = {r.line_no for r in parsed.select("line_no").collect()}
+    got_rejected = {r.line_no: r.reason for r in rejected.select("line_no", "reason").collect()}
+    assert got_parsed.isdisjoint(got_rejected)
+    assert got_parsed | set(got_rejected) == set(range(len(lines)))
+    assert set(got_rejected.values()) <= {"tokens", "shape", "client", "time"}
+    for r in parsed.collect():
+        assert r.ts is not None and r.minute is not None and 0 <= r.src_port <= 65535

@@ -47,6 +47,13 @@ def test_decision_tree_metrics(spark, sf_mid):
     assert r.weighted_recall == pytest.approx(r.accuracy)
     assert 0.5 < r.accuracy <= 1.0
     assert models.train_decision_tree(spark, sf_mid).first() == r
+    from nxguard.operators.models import describe_model
+    from nxguard.sources.store import TableStore
+
+    nodes = describe_model(spark, TableStore.for_dataset(spark, sf_mid).path(models.TREE))
+    assert nodes.select("tree").distinct().count() == 1
+    assert nodes.where("is_leaf").count() == nodes.where("NOT is_leaf").count() + 1
+    assert nodes.where("NOT is_leaf AND (feature IS NULL OR threshold IS NULL)").count() == 0
 
 
 def test_batch_scoring_covers_every_feature_row(spark, sf_mid):

@@ -16,6 +16,7 @@ fields AS (SELECT log_file, line_no,
     t[1] AS date, t[2] AS time,
     epoch_ms(CAST(epoch_ms(CAST(strptime(t[1], '%d-%b-%Y') AS DATE)::TIMESTAMP) AS BIGINT) + dms) AS ts,
     (CAST(epoch_ms(CAST(strptime(t[1], '%d-%b-%Y') AS DATE)::TIMESTAMP) AS BIGINT) + dms) // 60000 AS minute,
+    CAST(epoch_ms(CAST(strptime(t[1], '%d-%b-%Y') AS DATE)::TIMESTAMP) AS BIGINT) + dms AS ts_ms,
     CAST(dms AS DOUBLE) AS msec,
     CAST(hh * 3600 + mm * 60 + ss AS DOUBLE) AS sec,
     CAST(hh * 60 + mm AS DOUBLE) AS min,

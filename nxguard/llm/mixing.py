@@ -25,7 +25,7 @@ MAX_REPEATS = 3
 NEWTON_STEPS = 64
 
 # Documents rounded together; a larger source is dealt into groups of about this many.
-GROUP_ROWS = 100_000
+GROUP_ROWS = 2_000
 
 
 def count_words(text: Column) -> Column:

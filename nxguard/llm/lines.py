@@ -188,7 +188,7 @@ def _first_lines(min_bytes: int):
 def near_lines(docs: DataFrame, firsts: DataFrame, max_edits: int, min_bytes: int) -> DataFrame:
     """``line`` hashes of the distinct lines that have an earlier line within ``max_edits`` edits."""
     entries = firsts.count() * (max_edits + 1) * (max_edits + 2)
-    pairs = match_buckets(docs.select("text"), _emit_keys(max_edits, min_bytes), ENTRY, bucket_count(entries), _match_lines(max_edits), "one long, other long")
+    pairs = match_buckets(docs.select("text"), _emit_keys(max_edits, min_bytes), bucket_count(entries), [], _match_lines(max_edits), "one long, other long")
     pairs = pairs.distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("one", "other")).alias("line")).distinct().join(firsts, "line")
     spelled = F.get(F.filter(F.split("text", "\n"), lambda x: x != ""), F.col("number").cast("int"))

@@ -29,10 +29,10 @@ from nxguard.sources.store import shared_dir
 
 WORDS, PERCENT = 4, 85
 
-ENTRY = np.dtype([("key", "u8"), ("set", "u8")])
+ENTRY = np.dtype([("key", "u8"), ("set", "u8"), ("size", "u4")])
 
 # Texts on either side of one search task; larger groups are dealt into several tasks.
-TILE_TEXTS = 2_000
+TILE_TEXTS = 500
 
 # Weight of a probe against a merged entry when lists are divided into short and long.
 PROBE_COST = 0.01
@@ -89,7 +89,9 @@ def _emit_smallest(length: int, percent: int):
                 heads = [s[: 2 * (len(s) - required_overlap(len(s), percent)) + 1] for s in sets.values()]
                 out = np.empty(sum(map(len, heads)), ENTRY)
                 out["key"] = np.concatenate(heads)
-                out["set"] = np.repeat(np.array(list(sets), np.int64).view(np.uint64), [len(x) for x in heads])
+                taken = [len(x) for x in heads]
+                out["set"] = np.repeat(np.array(list(sets), np.int64).view(np.uint64), taken)
+                out["size"] = np.repeat([len(s) for s in sets.values()], taken)
                 yield out
 
     return emit
@@ -101,49 +103,53 @@ def _emit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         out = np.empty(sum(map(len, shingles)), ENTRY)
         if len(out):
             out["key"] = np.concatenate(shingles)
-            out["set"] = np.repeat(batch.column(0).to_numpy().view(np.uint64), [len(x) for x in shingles])
+            sizes = [len(x) for x in shingles]
+            out["set"] = np.repeat(batch.column(0).to_numpy().view(np.uint64), sizes)
+            out["size"] = np.repeat(sizes, sizes)
             yield out
 
 
 def _shared(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Entries whose key several sets have, sorted by set, and how many sets have it."""
+    """Entries whose key several sets have, and how many sets have it."""
     entries = entries[np.lexsort((entries["set"], entries["key"]))]
     new_key = np.diff(entries["key"], prepend=~entries["key"][:1]) != 0
     entries = entries[new_key | (np.diff(entries["set"], prepend=entries["set"][:1]) != 0)]
     _, back, times = np.unique(entries["key"], return_inverse=True, return_counts=True)
-    times = times[back]
-    own = np.flatnonzero(times > 1)
-    own = own[np.argsort(entries["set"][own], kind="stable")]
-    return entries[own], times[own]
+    several = times[back] > 1
+    return entries[several], times[back][several]
 
 
-def _count_shared(entries: np.ndarray) -> pa.Table:
+def _count_by_set(entries: np.ndarray) -> np.ndarray:
+    """For each set, how many of its shingles in this bucket others share."""
     sets, n = np.unique(_shared(entries)[0]["set"], return_counts=True)
-    return pa.table({"set": sets.view(np.int64), "shared": n})
+    out = np.empty(len(sets), [("key", "u8"), ("n", "u4")])
+    out["key"], out["n"] = sets, n
+    return out
 
 
-def _list_shared(entries: np.ndarray) -> pa.Table:
+def _add_up(entries: np.ndarray) -> pa.Table:
+    sets, back = np.unique(entries["key"], return_inverse=True)
+    return pa.table({"set": sets.view(np.int64), "shared": np.bincount(back, entries["n"], len(sets)).astype(np.int64)})
+
+
+def _return_to_set(entries: np.ndarray) -> np.ndarray:
+    """Shared shingles with their frequency, keyed by the set that has them."""
     entries, times = _shared(entries)
-    sets, at = np.unique(entries["set"], return_index=True)
-    pack = lambda x: pa.array([p.tobytes() for p in np.split(x, at[1:])][: len(sets)], pa.binary())
-    return pa.table({"set": sets.view(np.int64), "keys": pack(entries["key"]), "times": pack(times.astype(np.uint32))})
+    out = np.empty(len(entries), [("key", "u8"), ("shingle", "u8"), ("size", "u4"), ("times", "u4")])
+    out["key"], out["shingle"], out["size"], out["times"] = entries["set"], entries["key"], entries["size"], times
+    return out
 
 
 def _rarest(percent: int):
     """The shared shingles by which a set must meet its partners: those left of its rarest after the ones that it has alone."""
 
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets, keys = [], []
-            for row in batch.to_pylist():
-                key, times = np.frombuffer(b"".join(row["keys"]), np.uint64), np.frombuffer(b"".join(row["times"]), np.uint32)
-                alone = row["n_shingles"] - len(key)
-                take = row["n_shingles"] - required_overlap(row["n_shingles"], percent) + 1 - alone
-                if take > 0:
-                    keys.append(key[np.lexsort((key, times))[:take]])
-                    sets.append(np.full(len(keys[-1]), row["set"], np.int64))
-            if sets:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets)), pa.array(np.concatenate(keys).view(np.int64))], names=["set", "key"])
+    def rarest(entries: np.ndarray) -> pa.Table:
+        entries = entries[np.lexsort((entries["shingle"], entries["times"], entries["key"]))]
+        _, at, n = np.unique(entries["key"], return_index=True, return_counts=True)
+        size = entries["size"][at].astype(np.int64)
+        take = size - required_overlap(size, percent) + 1 - (size - n)
+        own = entries[spread(np.clip(take, 0, n), at)]
+        return pa.table({"set": own["key"].astype(np.int64), "key": own["shingle"].astype(np.int64)})
 
     return rarest
 
@@ -239,17 +245,15 @@ def link_documents(docs: DataFrame, length: int = WORDS, percent: int = PERCENT)
 
     total = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     buckets = bucket_count(total * 2 * (100 - percent) // 100)
-    counted = match_buckets(docs.select("text"), _emit_smallest(length, percent), ENTRY, buckets, _count_shared, "set long, shared long")
+    counted = match_buckets(docs.select("text"), _emit_smallest(length, percent), buckets, [_count_by_set], _add_up, "set long, shared long")
     smaller = F.ceil(F.col("n_shingles") * percent / 100)
     least = smaller - F.ceil(smaller * percent / 100) + 1
-    left = counted.groupBy("set").agg(F.sum("shared").alias("shared")).join(sets, "set").where(F.col("shared") >= least)
+    left = counted.join(sets, "set").where(F.col("shared") >= least)
     full = docs.join(left.select("doc_id"), "doc_id").mapInArrow(_describe(length, True), "doc_id long, n_shingles long, set long, shingles binary")
     full = full.dropDuplicates(["set"]).checkpoint()
 
     total = full.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    listed = match_buckets(full.select("set", "shingles"), _emit_all, ENTRY, bucket_count(total), _list_shared, "set long, keys binary, times binary")
-    listed = listed.groupBy("set").agg(F.collect_list(F.struct("keys", "times")).alias("lists")).join(full.select("set", "n_shingles"), "set")
-    meeting = listed.select("set", "n_shingles", "lists.keys", "lists.times").mapInArrow(_rarest(percent), "set long, key long").checkpoint()
+    meeting = match_buckets(full.select("set", "shingles"), _emit_all, bucket_count(total), [_return_to_set], _rarest(percent), "set long, key long").checkpoint()
 
     anchors = meeting.groupBy("key").agg(F.min("set").alias("anchor"), F.max("set").alias("_last")).where("anchor != _last").select("key", "anchor").checkpoint()
     members = meeting.join(anchors, "key").select("anchor", "set").distinct().checkpoint()

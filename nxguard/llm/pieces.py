@@ -21,6 +21,9 @@ from nxguard.llm.words import WordMemo, split_ranges, spread, text_chunks
 
 SPACE_MARK = "▁"
 
+# Pieces decoded at a time; a longer text is decoded alone.
+PIECES_AT_ONCE = 1 << 20
+
 
 class PieceCodec:
     """Pieces of a SentencePiece model file with byte fallback.
@@ -142,10 +145,16 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = piece_codec(model_path)
         for batch in batches:
-            pieces = batch.column(1)
-            lengths = np.nan_to_num(pieces.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
-            data, offsets = codec.decode(pieces.flatten().to_numpy(zero_copy_only=False), lengths)
-            text = pa.LargeStringArray.from_buffers(len(batch), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data.tobytes()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pieces, text.cast(pa.string())], names=["doc_id", "pieces", "text"])
+            lengths = np.nan_to_num(batch.column(1).value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+            ends, row = np.cumsum(lengths), 0
+            while row < len(batch):
+                before = ends[row] - lengths[row]
+                stop = max(row + 1, int(np.searchsorted(ends, before + PIECES_AT_ONCE, "right")))
+                own = batch.slice(row, stop - row)
+                ids = own.column(1).flatten().to_numpy(zero_copy_only=False)
+                data, offsets = codec.decode(ids, lengths[row:stop])
+                text = pa.LargeStringArray.from_buffers(len(own), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data))
+                yield pa.RecordBatch.from_arrays([own.column(0), own.column(1), text.cast(pa.string())], names=["doc_id", "pieces", "text"])
+                row = stop
 
     return encoded.select("doc_id", "pieces").mapInArrow(decode, "doc_id long, pieces array<int>, text string")

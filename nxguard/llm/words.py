@@ -122,7 +122,7 @@ class WordMemo:
     are held, the memo starts afresh, which bounds its memory.
     """
 
-    def __init__(self, work: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 1_500_000):
+    def __init__(self, work: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000):
         self.work, self.limit = work, limit
         self.clear()
 

@@ -196,7 +196,7 @@ def _evidence(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
 def train_toxicity(texts: list[str | None], toxic: np.ndarray, prior: float | None = None) -> ToxicityModel:
     """Fit evidence and network on labelled texts; ``prior`` is the true share of toxic ones if the sample has another.
 
-    Texts fall in two halves. The network trains on each half with the
+    Texts fall in two halves, each with half of either class. The network trains on each half with the
     evidence counted in the other, so it learns how far evidence holds for
     texts that it hasn't seen. It sees the window of each text that has the
     strongest evidence.
@@ -205,7 +205,7 @@ def train_toxicity(texts: list[str | None], toxic: np.ndarray, prior: float | No
     if share in (0.0, 1.0):
         return ToxicityModel(np.zeros(BUCKETS, np.float32), None, float(share))
     column = pa.array(texts, pa.large_string())
-    half = np.arange(len(texts)) % 2
+    half = np.where(toxic == 1, np.cumsum(toxic == 1), np.cumsum(toxic == 0)) % 2
     counts = np.zeros((2, 2, BUCKETS))
     for row, stop, data, offsets in text_chunks(column):
         words, raw = spoken_words(data, offsets), data.tobytes()

@@ -78,17 +78,15 @@ def fit(pipeline: Pipeline, rows: DataFrame, partitions: int | None = None, orde
     the optimiser passes over them many times.
 
     ``partitions`` defaults to one per :data:`TRAIN_ROWS_PER_PARTITION`
-    rows, at most the session's shuffle partitions: iterative optimisers run
-    one job per pass, and tiny partitions only add scheduling time. The
-    choice depends on the row count and the configuration alone, so a given
-    input is always laid out the same way.
+    rows: iterative optimisers run one job per pass, and tiny partitions only
+    add scheduling time. The choice depends on the row count alone, so the
+    same rows and seed give the same model on every cluster.
     """
     from pyspark import StorageLevel
 
     labelled = rows.where(F.col("label").isNotNull())
     if partitions is None:
-        cap = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(1, min(cap, -(-labelled.count() // TRAIN_ROWS_PER_PARTITION)))
+        partitions = max(1, -(-labelled.count() // TRAIN_ROWS_PER_PARTITION))
     order = order or ["id", "label", *SCORING_FEATURES, "ipc"]
     rows = training_rows(labelled, partitions, order).persist(StorageLevel.MEMORY_AND_DISK)
     try:

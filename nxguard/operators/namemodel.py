@@ -130,7 +130,8 @@ def score_names(
         F.sum(F.log(F.abs(f))).alias("_logabs"),
     )
     if method == "product":
-        score = F.when(F.col("_n") == 0, F.lit(0.0)).otherwise(F.col("_prod"))
+        # A factor of exactly 0 makes the product 0, also after an overflow.
+        score = F.when((F.col("_n") == 0) | (F.col("_zero") > 0), F.lit(0.0)).otherwise(F.col("_prod"))
     elif method == "mean_log":
         score = F.when(F.col("_n") == 0, F.lit(0.0)).otherwise(F.col("_mean"))
     else:

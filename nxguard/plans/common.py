@@ -11,17 +11,8 @@ from nxguard.sources.tables import LABELLED_QUERIES, NAME_LIST, QUERY_LINES, VIC
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw log lines, spread over all cores when the input has fewer splits than cores.
-
-    Parsing costs far more than reading, so a small input stored in a few
-    large row groups is shuffled round-robin once before the parse. Large
-    inputs already have many more splits than cores and are left alone.
-    """
-    lines = read_table(spark, data_dir, QUERY_LINES).select("log_file", "line_no", "line")
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores)
-    return lines
+    """Raw log lines, as the input's splits deal them."""
+    return read_table(spark, data_dir, QUERY_LINES).select("log_file", "line_no", "line")
 
 
 def parsed_and_rejected(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

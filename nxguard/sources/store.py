@@ -11,8 +11,6 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
-from functools import lru_cache
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,23 +56,18 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
 
 
-@lru_cache(maxsize=1)
-def code_tag() -> str:
-    """Version and a digest of this package's source, naming its stored state.
+# Version of what stored tables, models and stream checkpoints hold. Raise it by hand when a
+# change makes earlier ones unreadable or wrong; other edits keep finding them.
+STATE_VERSION = 1
 
-    Streaming checkpoints and stored tables belong to the plans that wrote
-    them; keeping them per code version means a changed plan never resumes
-    from a checkpoint written by another.
-    """
-    from nxguard import __version__
 
-    root = Path(__file__).resolve().parents[1]
-    digest = hashlib.sha1()
-    for path in sorted(root.rglob("*")):
-        if path.suffix in (".py", ".sql") and "__pycache__" not in path.parts:
-            digest.update(path.relative_to(root).as_posix().encode())
-            digest.update(path.read_bytes())
-    return f"{__version__}-{digest.hexdigest()[:10]}"
+def dataset_tag(data_dir: str) -> str:
+    """A short name for a data folder, the same from every working directory and session.
+
+    Only a local path is made absolute; a URI such as ``s3a://...`` is one already.
+    """
+    place = data_dir if ":/" in data_dir else os.path.abspath(data_dir)
+    return hashlib.sha1(place.rstrip("/").encode()).hexdigest()[:12]
 
 
 class TableStore:
@@ -91,8 +84,7 @@ class TableStore:
     @classmethod
     def for_dataset(cls, spark: SparkSession, data_dir: str) -> "TableStore":
         """A store for jobs over one data folder, inside the shared folder."""
-        tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-        return cls(spark, f"{shared_dir(spark)}/nxguard/{code_tag()}/{tag}")
+        return cls(spark, f"{shared_dir(spark)}/nxguard/v{STATE_VERSION}/{dataset_tag(data_dir)}")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

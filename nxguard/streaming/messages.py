@@ -31,9 +31,11 @@ def unwrap_envelope(value: Column) -> Column:
     payload = F.variant_get(parsed, "$.payload", "string")
     is_string = F.schema_of_variant(F.try_variant_get(parsed, "$.payload", "variant")) == F.lit("STRING")
     starts_object = F.regexp_replace(value, r"^\s+", "").startswith("{")
+    # The parser stops at the object's end, so text behind it is found by the last character.
+    ends_object = F.regexp_replace(value, r"\s+$", "").endswith("}")
     return F.when(value.isNull(), F.lit(None).cast("string")).when(
         ~starts_object, value
-    ).when(is_string, payload)
+    ).when(is_string & ends_object, payload)
 
 
 def with_line(messages: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nxguard.functions.text import prepare_name
 from nxguard.operators.joins import BROADCAST_MAX_ROWS
-from nxguard.sources.store import shared_dir
+from nxguard.sources.store import shared_dir, written_out
 
 # Weight of a pair missing from the model.
 UNSEEN_PAIR_WEIGHT = 1e-11
@@ -159,6 +159,6 @@ def score_per_occurrence(names: DataFrame, scores: DataFrame, name_col: str = "n
 
 def attach_log_score(df: DataFrame, scores: DataFrame, name_col: str = "name") -> DataFrame:
     """Put ``score`` (the logged bigram score) on every row; a name without a score gets 0.0."""
-    s = scores.select(F.col("name").alias("_score_name"), F.col("log_score").alias("score"))
+    s = written_out(scores.select(F.col("name").alias("_score_name"), F.col("log_score").alias("score")))
     joined = df.join(s, on=F.col(name_col) == F.col("_score_name"), how="left").drop("_score_name")
     return joined.withColumn("score", F.coalesce(F.col("score"), F.lit(0.0)))

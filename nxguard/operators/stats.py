@@ -4,7 +4,8 @@ Every statistic is a hash aggregate on plain keys, so Spark combines rows
 map-side before the shuffle: a flooded domain with a third of all rows
 shrinks to one partial row per task. Statistics go back onto queries with a
 left equi-join on the group key; adaptive execution broadcasts the
-statistics when they are small and splits skewed keys when they are not.
+statistics when they are small and splits skewed keys when they are not,
+for which :func:`attach` writes them out.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nxguard.functions.features import log_count
+from nxguard.sources.store import written_out
 
 
 def _count(col: str, distinct: bool) -> Column:
@@ -60,5 +62,10 @@ def query_volume(df: DataFrame, key: str = "minute") -> DataFrame:
 
 
 def attach(df: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
-    """Left-join per-group statistics onto every row; one row out per row in."""
-    return df.join(stats, on=keys, how="left")
+    """Left-join per-group statistics onto every row; one row out per row in.
+
+    The statistics are written out first. Read back, they are an ordinary join
+    side, and adaptive execution can then split the rows of a hot key over
+    several tasks. It can't while they are still an aggregate in the same plan.
+    """
+    return df.join(written_out(stats), on=keys, how="left")

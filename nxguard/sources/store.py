@@ -56,6 +56,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
 
 
+def written_out(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the checkpoint folder and read from there."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 # Version of what stored tables, models and stream checkpoints hold. Raise it by hand when a
 # change makes earlier ones unreadable or wrong; other edits keep finding them.
 STATE_VERSION = 1

@@ -20,6 +20,10 @@ from nxguard.sources.store import shared_dir
 
 BUCKETS = 1 << 16
 
+# Target documents that the model of good text is learned from, at most: those with the smallest
+# hashed doc_id. Their ids, 8 bytes each, go to every task, so that no text is shuffled.
+TARGET_SAMPLE = 50_000
+
 
 def text_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashed words and pairs of neighbouring words of each text: bucket numbers, and the text each belongs to."""
@@ -46,10 +50,12 @@ def log_ratios(docs: DataFrame, good_ids: DataFrame, smoothing: float = 1.0) ->
     """``doc_id`` and ``log_ratio``, the mean log-ratio of each whole text's features; 0 for a text without words.
 
     The mean, and not the sum, keeps long texts from outweighing short ones.
-    ``good_ids`` names the target documents by ``doc_id``. The driver receives
+    ``good_ids`` names the target documents by ``doc_id``; at most
+    ``TARGET_SAMPLE`` of them are used. The raw model counts all documents. The driver receives
     the counts of 65,536 buckets, however large the corpus is.
     """
-    marked = docs.select("doc_id", "text").join(good_ids.select("doc_id", F.lit(True).alias("good")).distinct(), "doc_id", "left")
+    chosen = good_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_SAMPLE)
+    marked = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("good", F.lit(True))), "doc_id", "left")
     counted = marked.select(F.coalesce("good", F.lit(False)).alias("good"), "text").mapInArrow(_count, "bucket long, raw long, target long")
     table = counted.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
     counts = np.zeros((2, BUCKETS))

@@ -15,17 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nxguard.operators.ingest import LINE_KEY, QUERY_COLUMNS, distinct_lines, parse_query_lines
-from nxguard.sources.store import TableStore, cluster_for_write
-
-
-# Tasks sharing one file's rejected lines: bounds the files per folder and
-# spreads a file that is mostly malformed.
-REJECT_BUCKETS = 16
+from nxguard.sources.store import TableStore
 
 
 def _write_partitions(df: DataFrame, path: str) -> None:
+    """Overwrite the files' own folders; a file with many rows is written by several tasks."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "log_file")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("log_file")
         .parquet(path)
@@ -54,18 +51,9 @@ def ingest_new_log_files(
     new_lines = lines.join(done, on="log_file", how="left_anti")
     _, rejects = parse_query_lines(new_lines)
     queries, _ = parse_query_lines(distinct_lines(new_lines))
-    queries = queries.select(*LINE_KEY, *QUERY_COLUMNS).persist()
-    try:
-        files = new_lines.select("log_file").distinct().persist()
-        n_files = files.count()
-        rejects_out = distinct_lines(rejects)
-        spread = F.pmod(F.xxhash64("line_no"), F.lit(REJECT_BUCKETS))
-        _write_partitions(rejects_out.repartition(F.col("log_file"), spread), store.path(quarantine))
-        _write_partitions(cluster_for_write(queries, ["log_file"], queries.count(), n_files, LINE_KEY), store.path(table))
-        files.write.mode("append").parquet(store.path(manifest))
-        files.unpersist()
-    finally:
-        queries.unpersist()
+    _write_partitions(distinct_lines(rejects), store.path(quarantine))
+    _write_partitions(queries.select(*LINE_KEY, *QUERY_COLUMNS), store.path(table))
+    new_lines.select("log_file").distinct().write.mode("append").parquet(store.path(manifest))
     return stored_queries(store, table)
 
 

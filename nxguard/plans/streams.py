@@ -19,9 +19,9 @@ from nxguard.plans.names import log_name_score
 from nxguard.sources.messages import read_message_files
 from nxguard.sources.store import TableStore
 from nxguard.sources.tables import STREAM_MESSAGES, table_path
-from nxguard.streaming import jobs
-from nxguard.streaming.sinks import latest_versions, run_to_end, stored_batches
+from nxguard.streaming import jobs, minutes
 from nxguard.streaming.messages import PARSED_SCHEMA, QUARANTINE_SCHEMA
+from nxguard.streaming.sinks import run_to_end, stored_batches
 
 RUN_TO_END = {"availableNow": True}
 
@@ -41,10 +41,10 @@ def _paths(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
     return store.path(f"streams/{job}/out"), store.path(f"streams/{job}/checkpoint")
 
 
-def _aggregate_job(spark: SparkSession, data_dir: str, job: str, build, keys: list[str], schema) -> DataFrame:
+def _stats_job(spark: SparkSession, data_dir: str, job: str, stats: minutes.StreamStats) -> DataFrame:
     out, ckpt = _paths(spark, data_dir, job)
-    run_to_end(jobs.start_aggregate(build(message_stream(spark, data_dir)), out, ckpt, RUN_TO_END))
-    return latest_versions(spark, out, keys, schema)
+    run_to_end(jobs.start_stats(message_stream(spark, data_dir), stats, out, ckpt, RUN_TO_END))
+    return minutes.read_stats(spark, out, stats)
 
 
 def _ingest_stream(spark: SparkSession, data_dir: str) -> tuple[str, str]:
@@ -86,56 +86,49 @@ def stream_enrich_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_windowed_domain_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event minute and domain: queries, gpm, nsp and ipsp."""
-    return _aggregate_job(
-        spark, data_dir, "domain_stats", jobs.windowed_domain_stats, ["minute", "sld"], jobs.WINDOWED_STATS_SCHEMA
-    )
+    return _stats_job(spark, data_dir, "domain_stats", minutes.DOMAIN_STATS)
 
 
 def stream_client_query_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event minute and client address: queries and ipc."""
-    return _aggregate_job(
-        spark, data_dir, "client_rate", jobs.windowed_client_rate, ["minute", "src_ip"], jobs.CLIENT_RATE_SCHEMA
-    )
+    return _stats_job(spark, data_dir, "client_rate", minutes.CLIENT_RATE)
 
 
 def stream_distinct_client_space_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event minute and domain: estimated distinct clients."""
-    return _aggregate_job(
-        spark, data_dir, "approx_clients", jobs.windowed_distinct_clients_approx, ["minute", "sld"], jobs.APPROX_CLIENTS_SCHEMA
-    )
+    return _stats_job(spark, data_dir, "approx_clients", minutes.APPROX_CLIENTS)
 
 
 def stream_level_spaces_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event minute, level and domain: estimated distinct names and clients."""
-    return _aggregate_job(
-        spark, data_dir, "level_spaces_approx", jobs.windowed_level_spaces_approx,
-        ["minute", "level", "domain"], jobs.LEVEL_SPACES_SCHEMA,
-    )
+    return _stats_job(spark, data_dir, "level_spaces_approx", minutes.APPROX_LEVEL_SPACES)
 
 
 def stream_rule_tree_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event minute, domains with queries flagged by the rule tree."""
-    counts = _aggregate_job(
-        spark, data_dir, "rule_tree_alerts", jobs.windowed_rule_tree_counts, ["minute", "sld"], jobs.ALERT_COUNTS_SCHEMA
-    )
-    return counts.where(F.col("flagged") > 0)
+    return _stats_job(spark, data_dir, "rule_tree_alerts", minutes.RULE_TREE_COUNTS).where(F.col("flagged") > 0)
+
+
+def stream_amplification_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event minute, clients asking amplifying query types, with their queries and distinct names."""
+    return _stats_job(spark, data_dir, "amplification_sources", minutes.AMPLIFICATION_SOURCES)
 
 
 def stream_query_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per arrival minute, and how many carried a parsable query."""
-    return _aggregate_job(
-        spark, data_dir, "query_volume", jobs.arrival_volume, ["arrival_minute"], jobs.QUERY_VOLUME_SCHEMA
-    )
+    return _stats_job(spark, data_dir, "query_volume", minutes.ARRIVAL_VOLUME)
 
 
 def stream_micro_batch_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features with counts scoped to each micro-batch, stored per batch id."""
-    out, ckpt = _paths(spark, data_dir, "micro_batch_features")
+    """Features with rates counted over the queries that arrived in the same 60 seconds."""
     store = TableStore.for_dataset(spark, data_dir)
     model = store.replace(bigram_model(spark, data_dir), "streams/micro_batch_features/bigram_model")
     v = victims(spark, data_dir)
-    run_to_end(jobs.start_micro_batch_features(message_stream(spark, data_dir), model, v, out, ckpt, RUN_TO_END))
-    return spark.read.parquet(out)
+    rows, ckpt = _paths(spark, data_dir, "micro_batch_rows")
+    out, _ = _paths(spark, data_dir, "micro_batch_features")
+    run_to_end(jobs.start_micro_batch_features(message_stream(spark, data_dir), model, v, rows, out, ckpt, RUN_TO_END))
+    result = spark.read.parquet(out).withColumn("arrival_minute", F.col("arrival_minute").cast("long"))
+    return result.select(*jobs.MICRO_BATCH_COLUMNS)
 
 
 def stream_detect_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +141,7 @@ def stream_detect_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     out, _ = _paths(spark, data_dir, "detect")
     quarantine, _ = _paths(spark, data_dir, "detect_quarantine")
     q = jobs.start_detection(
-        spark, message_stream(spark, data_dir), classifier, model, v, rows, out, ckpt, RUN_TO_END, quarantine
+        message_stream(spark, data_dir), classifier, model, v, rows, out, ckpt, RUN_TO_END, quarantine
     )
     run_to_end(q)
     result = spark.read.parquet(out).withColumn("minute", F.col("minute").cast("long"))

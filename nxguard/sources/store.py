@@ -64,7 +64,7 @@ def written_out(df: DataFrame) -> DataFrame:
 
 # Version of what stored tables, models and stream checkpoints hold. Raise it by hand when a
 # change makes earlier ones unreadable or wrong; other edits keep finding them.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def dataset_tag(data_dir: str) -> str:
@@ -108,24 +108,3 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
-
-
-# Rows per file when a write is clustered by its partition folders.
-ROWS_PER_FILE = 1_000_000
-
-
-def cluster_for_write(
-    df: DataFrame, partition_cols: list[str], rows: int, groups: int, key_cols: list[str], rows_per_file: int = ROWS_PER_FILE
-) -> DataFrame:
-    """Shuffle rows so each partition folder gets about one file per ``rows_per_file`` rows.
-
-    Rows go to tasks by their partition value and a hash bucket of their key,
-    with enough buckets that no task holds much more than ``rows_per_file``
-    rows of one folder: a hot folder is written by several tasks, a small
-    one by one, and no folder collects a file from every task.
-    """
-    from pyspark.sql import functions as F
-
-    buckets = max(1, -(-rows // (max(groups, 1) * rows_per_file)))
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets))
-    return df.repartition(*[F.col(c) for c in partition_cols], bucket)

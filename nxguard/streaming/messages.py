@@ -12,12 +12,8 @@ from nxguard.sources.messages import MESSAGE_KEY
 
 MESSAGE_COLUMNS = ["topic", "msg_partition", "msg_offset", "msg_time"]
 
-# How long after a message's arrival time a redelivered copy is still recognised.
-REDELIVERY_WINDOW = "10 minutes"
 # A query counts in event-time results when it arrives at most this long after its time.
 LATENESS_LIMIT_MINUTES = 10
-# Watermark delay on event time: the lateness limit plus the one-minute group width.
-EVENT_TIME_DELAY = "11 minutes"
 
 
 def unwrap_envelope(value: Column) -> Column:
@@ -58,42 +54,6 @@ def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parse_tokens(good, MESSAGE_COLUMNS), bad
 
 
-def dedup_stream_messages(messages: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Drop redelivered copies of a message stream, keeping state for ``window``.
-
-    Copies are exact, arrival time included, so the arrival time joins the
-    key and bounds the state.
-    """
-    return messages.withWatermark("msg_time", window).dropDuplicates([*MESSAGE_KEY, "msg_time"])
-
-
-def first_arrivals(messages: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Messages grouped by key, with the batches in which the key was first and last seen.
-
-    A streaming aggregate (run in update mode) instead of a deduplication
-    operator: its partial aggregate combines copies inside each task before
-    the shuffle, so a message redelivered many times costs one row per task.
-    ``current_timestamp()`` is the batch time, so a key first seen in the
-    batch being written has ``_first_seen == _last_seen``; keep those rows
-    with :func:`new_in_batch` to store each message once.
-    """
-    return (
-        messages.withWatermark("msg_time", window)
-        .withColumn("_seen", F.current_timestamp())
-        .groupBy(*MESSAGE_KEY, "msg_time")
-        .agg(
-            F.first("value").alias("value"),
-            F.min("_seen").alias("_first_seen"),
-            F.max("_seen").alias("_last_seen"),
-        )
-    )
-
-
-def new_in_batch(batch: DataFrame) -> DataFrame:
-    """Rows of a :func:`first_arrivals` batch whose key was first seen in this batch."""
-    return batch.where(F.col("_first_seen") == F.col("_last_seen")).drop("_first_seen", "_last_seen")
-
-
 def dedup_messages(messages: DataFrame) -> DataFrame:
     """Drop redelivered copies of a message table (batch)."""
     return messages.dropDuplicates(MESSAGE_KEY)
@@ -104,11 +64,6 @@ def counted(parsed: DataFrame, limit_minutes: int = LATENESS_LIMIT_MINUTES) -> D
     return parsed.where(F.col("msg_time") <= F.col("ts") + F.expr(f"INTERVAL {limit_minutes} MINUTES"))
 
 
-def minute_start(minute: Column) -> Column:
-    """The start of an epoch minute as a timestamp (an event-time key)."""
-    return F.timestamp_seconds(minute * 60)
-
-
 PARSED_COLUMNS = [*MESSAGE_COLUMNS, *QUERY_COLUMNS]
 
 PARSED_SCHEMA = T.StructType(

@@ -72,13 +72,14 @@ def test_log_detection_keeps_log_features(spark, sf_mid):
     assert pred.drop("prediction").exceptAll(features).count() == 0
 
 
-def test_micro_batch_features_in_one_batch(spark, sf_mid):
+def test_micro_batch_features_by_arrival_minute(spark, sf_mid):
     out = streams.stream_micro_batch_features(spark, sf_mid)
-    assert out.select("batch_id").distinct().count() == 1
     parsed = streams.stream_parse_to_table(spark, sf_mid)
-    per_sld = parsed.groupBy("sld").agg(F.log(F.count(F.lit(1)).cast("double")).alias("expected"))
-    got = out.groupBy("sld").agg(F.min("gpm").alias("lo"), F.max("gpm").alias("hi")).join(per_sld, "sld")
-    assert got.where("abs(lo - expected) > 1e-9 OR abs(hi - expected) > 1e-9").count() == 0
+    minute = F.floor(F.unix_seconds("msg_time") / 60).alias("arrival_minute")
+    per_sld = parsed.groupBy(minute, "sld").agg(F.log(F.count(F.lit(1)).cast("double")).alias("expected"))
+    got = out.groupBy("arrival_minute", "sld").agg(F.min("gpm").alias("lo"), F.max("gpm").alias("hi"))
+    joined = got.join(per_sld, ["arrival_minute", "sld"], "full")
+    assert joined.where("coalesce(abs(lo - expected) > 1e-9 OR abs(hi - expected) > 1e-9, true)").count() == 0
     assert out.count() == parsed.count()
 
 

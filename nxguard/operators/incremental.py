@@ -11,7 +11,6 @@ is lost or stored twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nxguard.operators.ingest import LINE_KEY, QUERY_COLUMNS, distinct_lines, parse_query_lines

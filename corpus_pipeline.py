@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nxguard.llm.language import UNDETERMINED, identify_languages, train_language_model
@@ -23,29 +23,42 @@ from nxguard.sources.store import shared_dir
 from nxguard.sources.tables import read_table
 
 
+def others(docs: DataFrame, *changed: str) -> list[str]:
+    """Columns that a stage hands on as they are, beside ``doc_id``."""
+    return [name for name in docs.columns if name not in ("doc_id", *changed)]
+
+
+def row_key(docs: DataFrame) -> Column:
+    """Tells rows apart that share a ``doc_id`` or have none. The first stage leaves no two equal rows."""
+    return F.xxhash64(*docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language, and set ``lang`` to the one found."""
-    found = identify_languages(docs, train_language_model(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    kept = docs.join(found.select("doc_id", "lang_pred"), "doc_id")
-    return kept.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Drop documents without a recognisable language and repeated rows, and set ``lang`` to the one found."""
+    found = identify_languages(docs, train_language_model(docs), carry=others(docs, "lang")).where(F.col("lang_pred") != UNDETERMINED)
+    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns).distinct()
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that an earlier document has, and documents of which nothing is left."""
-    left = dedup_lines(docs).where("lines_removed = 0 or trim(text) != ''").select("doc_id", F.col("text").alias("_text"))
-    return docs.join(left, "doc_id").withColumn("text", F.col("_text")).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    left = dedup_lines(docs, carry=others(docs, "text", "n_chars")).where("lines_removed = 0 or trim(text) != ''")
+    return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    first = link_documents(docs, length=5, percent=80).where("doc_id = component_id")
-    return docs.join(first.select("doc_id"), "doc_id", "left_semi")
+    keyed = docs.withColumn("_row", row_key(docs))
+    linked = link_documents(keyed.select(F.col("_row").alias("doc_id"), "text"), length=5, percent=80)
+    groups = linked.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_row"))
+    return keyed.join(first.select("_row"), "_row", "left_semi").select(docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its target share of words."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    keyed = docs.withColumn("_row", row_key(docs))
+    copies = mix_sources(keyed.select(F.col("_row").alias("doc_id"), "text", "source")).where("copies > 0")
+    repeated = keyed.join(copies.select(F.col("doc_id").alias("_row"), "copies"), "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(docs.columns)
 
 

@@ -8,7 +8,7 @@ language, then labels spans.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nxguard.llm.words import WordMemo, Words, mix, split_words, text_chunks
+from nxguard.llm.words import WordMemo, Words, column_types, mix, split_words, text_chunks
 
 UNDETERMINED = "und"
 GRAM_BUCKETS = 1 << 16
@@ -194,17 +194,18 @@ def _label_texts(model: LanguageModel, words: Words, memo: WordMemo, penalty: fl
     return pa.array(names[pred], pa.string()), pa.array(share.max(axis=1) / np.maximum(total, 1)), pa.ListArray.from_arrays(pa.array(per_text), spans)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = 12.0) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = 12.0, carry: Sequence[str] = ()) -> DataFrame:
     """Label every whole ``text`` of ``docs``: ``doc_id``, ``lang_pred``, ``score``, ``spans``.
 
     ``lang_pred`` is the language of most words and ``score`` its share of the
     words that have letters. A null text, one without a letter, and every text
     under a model without languages give ``und``, score 0 and no spans. One row
-    comes out for each row in; other columns are left out.
+    comes out for each row in. The columns named in ``carry`` follow
+    ``doc_id`` unchanged; others are left out.
     """
     if not model.langs:
         none = F.array().cast("array<struct<lang:string,first_word:int,n_words:int>>")
-        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), none.alias("spans"))
+        return docs.select("doc_id", *carry, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), none.alias("spans"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,6 +213,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
         for batch in batches:
             for row, stop, data, offsets in text_chunks(batch.column(1)):
                 done = _label_texts(shared.value, split_words(data, offsets), memo, switch_penalty)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, stop - row), *done], names=["doc_id", "lang_pred", "score", "spans"])
+                same = [batch.column(name).slice(row, stop - row) for name in ("doc_id", *carry)]
+                yield pa.RecordBatch.from_arrays([*same, *done], names=["doc_id", *carry, "lang_pred", "score", "spans"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(label, "doc_id long, " + _OUTPUT)
+    read = docs.select(F.col("doc_id").cast("long"), "text", *[name for name in carry if name != "text"])
+    return read.mapInArrow(label, "doc_id long, " + column_types(docs, carry) + _OUTPUT)

@@ -8,15 +8,16 @@ that meet are verified with a banded bit-parallel edit distance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nxguard.llm.buckets import bucket_count, match_buckets
-from nxguard.llm.words import Words, mix, range_hashes, split_ranges, text_chunks
+from nxguard.llm.words import Words, column_types, mix, range_hashes, split_ranges, text_chunks
 from nxguard.sources.store import shared_dir
 
 MAX_EDITS = 1
@@ -24,6 +25,9 @@ MAX_EDITS = 1
 # Shorter lines, in bytes, repeat naturally and are left alone.
 MIN_BYTES = 20
 
+# Stands for a null doc_id, which comes before all others.
+NO_ID = -(1 << 63)
+
 ENTRY = np.dtype([("key", "u8"), ("line", "u8"), ("letters", "u8"), ("size", "i4"), ("indexed", "?")])
 
 # Groups up to this many lines are compared pair by pair; larger ones are parted again by letters.
@@ -171,16 +175,18 @@ def _verify(edits: int):
 def _first_lines(min_bytes: int):
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            ids = batch.column(0).to_numpy()
+            versions = batch.column(2).to_numpy()
             for row, stop, data, offsets in text_chunks(batch.column(1)):
                 lines = text_lines(data, offsets)
                 text = lines.text_of_word()
                 number = np.arange(len(text)) - lines.first[text]
                 long = lines.end - lines.start >= min_bytes
-                hashes, doc, number = lines.hashes()[long], ids[row:stop][text[long]], number[long]
-                order = np.lexsort((number, doc, hashes))
+                hashes, number = lines.hashes()[long], number[long]
+                doc, version = ids[row:stop][text[long]], versions[row:stop][text[long]]
+                order = np.lexsort((number, version, doc, hashes))
                 own = order[np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[own].view(np.int64)), pa.array(doc[own]), pa.array(number[own])], names=["line", "doc_id", "number"])
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[own].view(np.int64)), pa.array(doc[own]), pa.array(version[own]), pa.array(number[own])], names=["line", "doc_id", "version", "number"])
 
     return first
 
@@ -192,7 +198,7 @@ def near_lines(docs: DataFrame, firsts: DataFrame, max_edits: int, min_bytes: in
     pairs = pairs.distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("one", "other")).alias("line")).distinct().join(firsts, "line")
     spelled = F.get(F.filter(F.split("text", "\n"), lambda x: x != ""), F.col("number").cast("int"))
-    texts = docs.join(wanted, "doc_id").select("line", F.struct("doc_id", "number").alias("place"), spelled.alias("spelled"))
+    texts = docs.join(wanted, ["doc_id", "version"]).select("line", F.struct("doc_id", "version", "number").alias("place"), spelled.alias("spelled"))
     texts = texts.where(F.col("spelled").isNotNull()).dropDuplicates(["line"])
     one, other = (texts.select(F.col("line").alias(n), F.struct("place", "line", "spelled").alias(f"{n}_text")) for n in ("one", "other"))
     both = pairs.join(one, "one").join(other, "other")
@@ -200,11 +206,11 @@ def near_lines(docs: DataFrame, firsts: DataFrame, max_edits: int, min_bytes: in
     return both.select(later, "one_text.spelled", F.col("other_text.spelled").alias("spelled_2")).mapInArrow(_verify(max_edits), "later long").distinct()
 
 
-def _drop_lines(min_bytes: int):
+def _drop_lines(min_bytes: int, carry: Sequence[str]):
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = [], []
-            for text, kept in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            for text, kept in zip(batch.column("text").to_pylist(), batch.column("kept").to_pylist()):
                 number, stay, lines, kept = -1, [], (text or "").split("\n"), set(kept or ())
                 for line in lines:
                     number += line != ""
@@ -212,25 +218,28 @@ def _drop_lines(min_bytes: int):
                         stay.append(line)
                 removed.append(len(lines) - len(stay))
                 texts.append("\n".join(stay) if removed[-1] else text)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(removed, pa.int32())], names=["doc_id", "text", "lines_removed"])
+            ids = pc.if_else(pc.equal(batch.column("doc_id"), NO_ID), None, batch.column("doc_id"))
+            same = [batch.column(name) for name in carry]
+            yield pa.RecordBatch.from_arrays([ids, *same, pa.array(texts, pa.string()), pa.array(removed, pa.int32())], names=["doc_id", *carry, "text", "lines_removed"])
 
     return drop
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_bytes: int = MIN_BYTES) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_bytes: int = MIN_BYTES, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``text`` without repeated lines, and ``lines_removed``, one row for each row.
 
     Lines are parted by line feeds. A line goes if the corpus has an equal line
     before it, or one within ``max_edits`` edits (counted in UTF-8 bytes); order
     is by ``doc_id``, then by place in the text. Lines below ``min_bytes`` bytes
     always stay. A text that loses all its lines becomes empty; a null text
-    stays null. Rows that share a ``doc_id`` count as one document. Other
-    columns are left out.
+    stays null. Rows equal in ``doc_id`` and text count as one document. The
+    columns named in ``carry`` follow ``doc_id`` unchanged; others are left out.
     """
     shared_dir(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    found = docs.mapInArrow(_first_lines(min_bytes), "line long, doc_id long, number long")
-    firsts = found.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("place")).select("line", "place.*").checkpoint()
+    types = column_types(docs, carry)
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text", F.xxhash64("text").alias("version"), *carry)
+    found = docs.select("doc_id", "text", "version").mapInArrow(_first_lines(min_bytes), "line long, doc_id long, version long, number long")
+    firsts = found.groupBy("line").agg(F.min(F.struct("doc_id", "version", "number")).alias("place")).select("line", "place.*").checkpoint()
     kept = firsts.join(near_lines(docs, firsts, max_edits, min_bytes).withColumnRenamed("later", "line"), "line", "left_anti")
-    kept = kept.groupBy("doc_id").agg(F.collect_list("number").alias("kept"))
-    return docs.join(kept, "doc_id", "left").select("doc_id", "text", "kept").mapInArrow(_drop_lines(min_bytes), "doc_id long, text string, lines_removed int")
+    kept = kept.groupBy("doc_id", "version").agg(F.collect_list("number").alias("kept"))
+    return docs.join(kept, ["doc_id", "version"], "left").select("doc_id", "text", "kept", *carry).mapInArrow(_drop_lines(min_bytes, carry), f"doc_id long, {types}text string, lines_removed int")

@@ -8,11 +8,12 @@ not once per occurrence.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -108,6 +109,11 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[in
         row = stop
 
 
+def column_types(docs: DataFrame, names: Sequence[str]) -> str:
+    """Schema text of these columns, each followed by a comma, to put into the schema of a function's output."""
+    return "".join(f"`{name}` {docs.schema[name].dataType.simpleString()}, " for name in names)
+
+
 def spread(lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Indexes ``starts[i] .. starts[i] + lengths[i]`` of all i, one after another."""
     ends = np.cumsum(lengths)

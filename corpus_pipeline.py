@@ -34,8 +34,15 @@ def row_key(docs: DataFrame) -> Column:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language and repeated rows, and set ``lang`` to the one found."""
-    found = identify_languages(docs, train_language_model(docs), carry=others(docs, "lang")).where(F.col("lang_pred") != UNDETERMINED)
+    """Drop documents without a recognisable language and repeated rows, and set ``lang`` to the one found.
+
+    Languages are learned from ``lang``. Where no row has one, none can be told
+    from another: only texts without a letter go, and ``lang`` stays null.
+    """
+    model = train_language_model(docs)
+    if not model.langs:
+        return docs.where(F.col("text").rlike(r"\p{L}")).distinct()
+    found = identify_languages(docs, model, carry=others(docs, "lang")).where(F.col("lang_pred") != UNDETERMINED)
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns).distinct()
 
 

@@ -31,3 +31,9 @@ def test_texts_that_share_an_id_or_have_none_all_stay(spark):
     rows = [(1, passage(1)), (1, passage(2)), (None, passage(3)), (None, passage(4)), (5, passage(2) + " end")]
     kept = after_stages(spark, corpus(spark, rows), STAGES[:4])
     assert kept == sorted(rows[:4], key=lambda r: (r[0] or 0, r[1]))
+
+
+def test_a_corpus_without_labels_keeps_its_texts(spark):
+    rows = [(1, passage(1)), (2, "漢字"), (3, "12 ..."), (4, ""), (5, None)]
+    kept = STAGES[0][1](spark, corpus(spark, rows, lang=None), "").collect()
+    assert sorted((r.doc_id, r.text, r.lang) for r in kept) == [(1, passage(1), None), (2, "漢字", None)]

@@ -22,7 +22,7 @@ from nxguard.sources.store import shared_dir
 
 MAX_EDITS = 1
 
-# Shorter lines, in bytes, repeat naturally and are left alone.
+# Shorter lines, in bytes, are compared for equality only.
 MIN_BYTES = 20
 
 # Stands for a null doc_id, which comes before all others.
@@ -172,23 +172,18 @@ def _verify(edits: int):
     return verify
 
 
-def _first_lines(min_bytes: int):
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy()
-            versions = batch.column(2).to_numpy()
-            for row, stop, data, offsets in text_chunks(batch.column(1)):
-                lines = text_lines(data, offsets)
-                text = lines.text_of_word()
-                number = np.arange(len(text)) - lines.first[text]
-                long = lines.end - lines.start >= min_bytes
-                hashes, number = lines.hashes()[long], number[long]
-                doc, version = ids[row:stop][text[long]], versions[row:stop][text[long]]
-                order = np.lexsort((number, version, doc, hashes))
-                own = order[np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[own].view(np.int64)), pa.array(doc[own]), pa.array(version[own]), pa.array(number[own])], names=["line", "doc_id", "version", "number"])
-
-    return first
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch.column(0).to_numpy()
+        versions = batch.column(2).to_numpy()
+        for row, stop, data, offsets in text_chunks(batch.column(1)):
+            lines = text_lines(data, offsets)
+            text = lines.text_of_word()
+            number = np.arange(len(text)) - lines.first[text]
+            hashes, doc, version = lines.hashes(), ids[row:stop][text], versions[row:stop][text]
+            order = np.lexsort((number, version, doc, hashes))
+            own = order[np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0]
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[own].view(np.int64)), pa.array(doc[own]), pa.array(version[own]), pa.array(number[own])], names=["line", "doc_id", "version", "number"])
 
 
 def near_lines(docs: DataFrame, firsts: DataFrame, max_edits: int, min_bytes: int) -> DataFrame:
@@ -206,7 +201,7 @@ def near_lines(docs: DataFrame, firsts: DataFrame, max_edits: int, min_bytes: in
     return both.select(later, "one_text.spelled", F.col("other_text.spelled").alias("spelled_2")).mapInArrow(_verify(max_edits), "later long").distinct()
 
 
-def _drop_lines(min_bytes: int, carry: Sequence[str]):
+def _drop_lines(carry: Sequence[str]):
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = [], []
@@ -214,7 +209,7 @@ def _drop_lines(min_bytes: int, carry: Sequence[str]):
                 number, stay, lines, kept = -1, [], (text or "").split("\n"), set(kept or ())
                 for line in lines:
                     number += line != ""
-                    if number in kept or len(line.encode()) < min_bytes:
+                    if number in kept or line == "":
                         stay.append(line)
                 removed.append(len(lines) - len(stay))
                 texts.append("\n".join(stay) if removed[-1] else text)
@@ -231,15 +226,15 @@ def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_bytes: int = MI
     Lines are parted by line feeds. A line goes if the corpus has an equal line
     before it, or one within ``max_edits`` edits (counted in UTF-8 bytes); order
     is by ``doc_id``, then by place in the text. Lines below ``min_bytes`` bytes
-    always stay. A text that loses all its lines becomes empty; a null text
+    go only if they are equal; empty lines always stay. A text that loses all its lines becomes empty; a null text
     stays null. Rows equal in ``doc_id`` and text count as one document. The
     columns named in ``carry`` follow ``doc_id`` unchanged; others are left out.
     """
     shared_dir(docs.sparkSession)
     types = column_types(docs, carry)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text", F.xxhash64("text").alias("version"), *carry)
-    found = docs.select("doc_id", "text", "version").mapInArrow(_first_lines(min_bytes), "line long, doc_id long, version long, number long")
+    found = docs.select("doc_id", "text", "version").mapInArrow(_first_lines, "line long, doc_id long, version long, number long")
     firsts = found.groupBy("line").agg(F.min(F.struct("doc_id", "version", "number")).alias("place")).select("line", "place.*").checkpoint()
     kept = firsts.join(near_lines(docs, firsts, max_edits, min_bytes).withColumnRenamed("later", "line"), "line", "left_anti")
     kept = kept.groupBy("doc_id", "version").agg(F.collect_list("number").alias("kept"))
-    return docs.join(kept, ["doc_id", "version"], "left").select("doc_id", "text", "kept", *carry).mapInArrow(_drop_lines(min_bytes, carry), f"doc_id long, {types}text string, lines_removed int")
+    return docs.join(kept, ["doc_id", "version"], "left").select("doc_id", "text", "kept", *carry).mapInArrow(_drop_lines(carry), f"doc_id long, {types}text string, lines_removed int")

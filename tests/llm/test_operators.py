@@ -75,9 +75,9 @@ def test_banded_distance_matches_the_full_one():
 
 def test_repeated_and_nearly_repeated_lines_go(spark):
     line = "this line has more than twenty bytes"
-    texts = [f"{line}\nshort\n\nan own line of the first text", None, "", f"short\n{line}", line.replace("more", "mor"), f"x{line}y two edits away", line + "!"]
+    texts = [f"{line}\nshort\n\nan own line of the first text", None, "", f"short\n{line}", line.replace("more", "mor"), f"x{line}y two edits away", line + "!", "short\n\nshorts"]
     got = {r.doc_id: (r.text, r.lines_removed) for r in dedup_lines(table(spark, texts)).collect()}
-    assert got == {0: (texts[0], 0), 1: (None, 0), 2: ("", 0), 3: ("short", 1), 4: ("", 1), 5: (texts[5], 0), 6: ("", 1)}
+    assert got == {0: (texts[0], 0), 1: (None, 0), 2: ("", 0), 3: ("", 2), 4: ("", 1), 5: (texts[5], 0), 6: ("", 1), 7: ("\nshorts", 1)}
     assert dedup_lines(table(spark, [])).count() == 0
 
 

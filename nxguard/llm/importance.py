@@ -47,9 +47,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def log_ratios(docs: DataFrame, good_ids: DataFrame, smoothing: float = 1.0) -> DataFrame:
-    """``doc_id`` and ``log_ratio``, the mean log-ratio of each whole text's features; 0 for a text without words.
+    """``doc_id`` and ``log_ratio``, the log-ratio of each whole text's probabilities under the two models; 0 for a text without words.
 
-    The mean, and not the sum, keeps long texts from outweighing short ones.
+    It is the sum over all features of the text.
     ``good_ids`` names the target documents by ``doc_id``; at most
     ``TARGET_SAMPLE`` of them are used. The raw model counts all documents. The driver receives
     the counts of 65,536 buckets, however large the corpus is.
@@ -68,9 +68,8 @@ def log_ratios(docs: DataFrame, good_ids: DataFrame, smoothing: float = 1.0) ->
         for batch in batches:
             for row, stop, data, offsets in text_chunks(batch.column(1)):
                 features, text = text_features(data, offsets)
-                n = np.bincount(text, minlength=stop - row)
                 total = np.bincount(text, shared.value[features], stop - row)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, stop - row), pa.array(total / np.maximum(n, 1))], names=["doc_id", "log_ratio"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, stop - row), pa.array(total.astype(float))], names=["doc_id", "log_ratio"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(weigh, "doc_id long, log_ratio double")
 
@@ -96,12 +95,13 @@ def largest(rows: DataFrame, column: str, k: int) -> DataFrame:
     return kept.drop("_part")
 
 
-def resample_documents(docs: DataFrame, good_ids: DataFrame, share: float, temperature: float = 0.02, seed: int = 11) -> DataFrame:
+def resample_documents(docs: DataFrame, good_ids: DataFrame, share: float, temperature: float = 1.0, seed: int = 11) -> DataFrame:
     """Draw ``share`` of ``docs`` without replacement, by resemblance to the documents in ``good_ids``.
 
     Returns ``doc_id``, ``log_ratio`` and ``draw_key`` of the chosen ones. The
     noise comes from a hash of ``doc_id`` and ``seed``, so the same rows give
-    the same draw. A lower ``temperature`` follows the ratio more closely. Null
+    the same draw. At ``temperature`` 1 the draw is in proportion to the ratio;
+    a lower one follows it more closely. Null
     and blank texts have ratio 0; an empty table gives an empty result.
     """
     weighed = log_ratios(docs, good_ids)

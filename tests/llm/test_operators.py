@@ -1,17 +1,19 @@
 """Operators against brute force, exact round trips and held-out rows. All texts are made up for the tests."""
 
 import itertools
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from nxguard.llm.fingerprint import fingerprint, likeness
-from nxguard.llm.importance import resample_documents
+from nxguard.llm.importance import BUCKETS, resample_documents
 from nxguard.llm.language import identify_languages, train_language_model
 from nxguard.llm.lines import dedup_lines, within_edits
 from nxguard.llm.mixing import mix_sources
@@ -166,6 +168,18 @@ def test_resampling_prefers_what_resembles_the_target(spark):
     assert len(drawn) == round(0.4 * 202) and sum(r.doc_id % 2 for r in drawn) > 0.95 * len(drawn)
 
 
+def test_draw_weighs_whole_texts(spark):
+    texts = ["a b c a b", "a b", "c d " * 40, "d c b a", "a", None]
+    features = [[*w, *zip(w, w[1:])] for w in ((t or "").split() for t in texts)]
+    raw, good = Counter(f for x in features for f in x), Counter(f for x in features[:2] for f in x)
+    log_odds = lambda f: math.log((good[f] + 1) / (good.total() + BUCKETS)) - math.log((raw[f] + 1) / (raw.total() + BUCKETS))
+    docs = table(spark, texts)
+    drawn = resample_documents(docs, docs.where("doc_id < 2").select("doc_id"), 1.0).collect()
+    assert {r.doc_id: r.log_ratio for r in drawn} == pytest.approx({i: sum(map(log_odds, x)) for i, x in enumerate(features)})
+    # Noise of this distribution leaves this range once in a million rows.
+    assert all(-3 < r.draw_key - r.log_ratio < 14 for r in drawn)
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(6)
     plain, rude = [f"w{chr(97 + i)}rd" for i in range(26)], ["vilest", "rudely", "nastier"]

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nxguard.llm.bytepairs import decode_byte_pairs, encode_byte_pairs
 from nxguard.llm.importance import resample_documents
 from nxguard.llm.language import identify_languages, train_language_model
 from nxguard.llm.lines import dedup_lines
@@ -27,6 +28,7 @@ from nxguard.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 
 
@@ -94,3 +96,11 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the lines that repeat an earlier one, exactly or but for one edit."""
     return dedup_lines(read_table(spark, data_dir, "documents"))
+
+
+def document_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and checksum of each document's byte-pair ids, and checksum of the text decoded from them."""
+    path = vocabulary_path(BYTE_VOCABULARY)
+    decoded = decode_byte_pairs(encode_byte_pairs(read_table(spark, data_dir, "documents"), path), path)
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return decoded.select("doc_id", n_tokens, "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

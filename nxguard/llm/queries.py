@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nxguard.llm.bytepairs import decode_byte_pairs, encode_byte_pairs
+from nxguard.llm.divergence import audit_sources
 from nxguard.llm.importance import resample_documents
 from nxguard.llm.language import identify_languages, train_language_model
 from nxguard.llm.lines import dedup_lines
@@ -104,3 +105,8 @@ def document_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = decode_byte_pairs(encode_byte_pairs(read_table(spark, data_dir, "documents"), path), path)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return decoded.select("doc_id", n_tokens, "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each source of a language differs from every other, and the words that set it apart."""
+    return audit_sources(read_table(spark, data_dir, "documents"))

@@ -18,7 +18,7 @@ from nxguard.plans.models import saved_forest
 from nxguard.plans.names import log_name_score
 from nxguard.sources.messages import read_message_files
 from nxguard.sources.store import TableStore
-from nxguard.sources.tables import STREAM_MESSAGES, table_path
+from nxguard.sources.tables import STREAM_MESSAGES, read_table, table_path
 from nxguard.streaming import jobs, minutes
 from nxguard.streaming.messages import PARSED_SCHEMA, QUARANTINE_SCHEMA
 from nxguard.streaming.sinks import run_to_end, stored_batches
@@ -36,6 +36,11 @@ def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_message_files(spark, f"{path[:-1]}[{path[-1]}]")
 
 
+def topic_partitions(spark: SparkSession, data_dir: str) -> int:
+    """The number of partitions of the message table's topic."""
+    return read_table(spark, data_dir, STREAM_MESSAGES).select("topic", "msg_partition").distinct().count()
+
+
 def _paths(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
     store = TableStore.for_dataset(spark, data_dir)
     return store.path(f"streams/{job}/out"), store.path(f"streams/{job}/checkpoint")
@@ -43,7 +48,7 @@ def _paths(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
 
 def _stats_job(spark: SparkSession, data_dir: str, job: str, stats: minutes.StreamStats) -> DataFrame:
     out, ckpt = _paths(spark, data_dir, job)
-    run_to_end(jobs.start_stats(message_stream(spark, data_dir), stats, out, ckpt, RUN_TO_END))
+    run_to_end(jobs.start_stats(message_stream(spark, data_dir), stats, out, ckpt, RUN_TO_END, topic_partitions(spark, data_dir)))
     return minutes.read_stats(spark, out, stats)
 
 
@@ -126,7 +131,10 @@ def stream_micro_batch_features(spark: SparkSession, data_dir: str) -> DataFrame
     v = victims(spark, data_dir)
     rows, ckpt = _paths(spark, data_dir, "micro_batch_rows")
     out, _ = _paths(spark, data_dir, "micro_batch_features")
-    run_to_end(jobs.start_micro_batch_features(message_stream(spark, data_dir), model, v, rows, out, ckpt, RUN_TO_END))
+    q = jobs.start_micro_batch_features(
+        message_stream(spark, data_dir), model, v, rows, out, ckpt, RUN_TO_END, topic_partitions(spark, data_dir)
+    )
+    run_to_end(q)
     result = spark.read.parquet(out).withColumn("arrival_minute", F.col("arrival_minute").cast("long"))
     return result.select(*jobs.MICRO_BATCH_COLUMNS)
 
@@ -141,7 +149,8 @@ def stream_detect_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     out, _ = _paths(spark, data_dir, "detect")
     quarantine, _ = _paths(spark, data_dir, "detect_quarantine")
     q = jobs.start_detection(
-        message_stream(spark, data_dir), classifier, model, v, rows, out, ckpt, RUN_TO_END, quarantine
+        message_stream(spark, data_dir), classifier, model, v, rows, out, ckpt, RUN_TO_END, quarantine,
+        topic_partitions(spark, data_dir),
     )
     run_to_end(q)
     result = spark.read.parquet(out).withColumn("minute", F.col("minute").cast("long"))
@@ -150,7 +159,6 @@ def stream_detect_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unwrap_stream_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log line of every message record, enveloped or bare (each record once)."""
-    from nxguard.sources.tables import read_table
     from nxguard.streaming.messages import dedup_messages, with_line
 
     messages = read_table(spark, data_dir, STREAM_MESSAGES)

@@ -48,6 +48,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has written in this run."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder, empty when it does not exist."""
     p, fs = _hadoop_path(spark, path)
@@ -64,7 +70,7 @@ def written_out(df: DataFrame) -> DataFrame:
 
 # Version of what stored tables, models and stream checkpoints hold. Raise it by hand when a
 # change makes earlier ones unreadable or wrong; other edits keep finding them.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def dataset_tag(data_dir: str) -> str:

@@ -23,15 +23,17 @@ def unwrap_envelope(value: Column) -> Column:
     that doesn't start with ``{`` after leading white space is a bare line;
     anything else (broken JSON, no string payload, NULL) gives NULL.
     """
-    parsed = F.try_parse_json(value)
-    payload = F.variant_get(parsed, "$.payload", "string")
-    is_string = F.schema_of_variant(F.try_variant_get(parsed, "$.payload", "variant")) == F.lit("STRING")
+    # The parser stops at the end of a value and would miss text behind it. So the value is parsed as
+    # the first of two members: the second, its length, comes out right only if nothing stands between.
+    size = F.length(value)
+    parsed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), size.cast("string"), F.lit("]")))
+    payload = F.variant_get(parsed, "$[0].payload", "string")
+    is_string = F.schema_of_variant(F.try_variant_get(parsed, "$[0].payload", "variant")) == F.lit("STRING")
     starts_object = F.regexp_replace(value, r"^\s+", "").startswith("{")
-    # The parser stops at the object's end, so text behind it is found by the last character.
-    ends_object = F.regexp_replace(value, r"\s+$", "").endswith("}")
+    alone = (F.try_variant_get(parsed, "$[1]", "int") == size) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
     return F.when(value.isNull(), F.lit(None).cast("string")).when(
         ~starts_object, value
-    ).when(is_string & ends_object, payload)
+    ).when(is_string & alone, payload)
 
 
 def with_line(messages: DataFrame) -> DataFrame:

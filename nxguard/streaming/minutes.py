@@ -1,10 +1,10 @@
-"""Aggregates over a stream, kept as one partial result for each batch.
+"""Aggregates over a stream by minute, with state for open minutes only.
 
-A batch adds its own counts and sketches; reading merges those of all batches.
-So the answer is the same however the stream is cut, late partitions
-included, and no state is held between batches. Beside the partial results
-lies how far each topic partition had got. From the slowest partition follows
-which rows can't change any more.
+A batch adds its counts and sketches to those of the minutes still open. Once
+every partition of the topic has passed the last time at which a message could
+count for a minute, that minute's rows go to the final table, once, and leave
+the state. So the answer is the same however the stream is cut, late
+partitions included, and a long stream keeps no more than a short one.
 """
 
 from __future__ import annotations
@@ -22,28 +22,38 @@ from nxguard.functions.logline import reject_reason
 from nxguard.operators.features import level_domains
 from nxguard.operators.ingest import with_tokens
 from nxguard.sources.messages import MESSAGE_SCHEMA
-from nxguard.sources.store import list_dir
+from nxguard.sources.store import path_exists
 from nxguard.streaming.messages import LATENESS_LIMIT_MINUTES, counted, split_messages, with_line
+from nxguard.streaming.progress import (
+    last_stored, passed, reached_with, slot, slowest_before, slowest_partition, state_before, store_reached,
+)
 
 AMPLIFYING_TYPES = ["ANY", "TXT"]
 SKETCH_LG_K = 12
 
 
-def _closes_with_minute() -> Column:
+def last_arrival(minute: str = "minute") -> Column:
     """When the last counted query of an event minute can have arrived."""
-    return F.timestamp_seconds((F.col("minute") + 1 + LATENESS_LIMIT_MINUTES) * 60)
+    return F.timestamp_seconds((F.col(minute) + 1 + LATENESS_LIMIT_MINUTES) * 60)
 
 
 @dataclass(frozen=True)
 class StreamStats:
     """``partial`` turns a batch's messages into partial rows, and ``merge`` all partial rows into the result.
 
-    A row of the result is final once every partition's arrival time has passed ``final_at``.
+    Partial rows hold ``keys``, counts and sketches. A row of the result is
+    final once every partition's arrival time has passed ``final_at``.
     """
 
+    keys: tuple[str, ...]
     partial: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
-    final_at: Callable[[], Column] = _closes_with_minute
+    final_at: Callable[[], Column] = last_arrival
+
+    def combine(self, partials: DataFrame) -> DataFrame:
+        """One partial row for each key: counts added, sketches united."""
+        rest = [(c, F.hll_union_agg if kind == "binary" else F.sum) for c, kind in partials.dtypes if c not in self.keys]
+        return partials.groupBy(*self.keys).agg(*[unite(F.col(c)).alias(c) for c, unite in rest])
 
 
 def counted_queries(messages: DataFrame) -> DataFrame:
@@ -140,42 +150,57 @@ def _volume_merge(partials: DataFrame) -> DataFrame:
 
 
 # Per event minute and domain: queries, gpm, nsp, ipsp.
-DOMAIN_STATS = StreamStats(_domain_partial, _domain_merge)
+DOMAIN_STATS = StreamStats(("minute", "sld"), _domain_partial, _domain_merge)
 # Per event minute and client address: queries, ipc.
-CLIENT_RATE = StreamStats(_client_partial, _client_merge)
+CLIENT_RATE = StreamStats(("minute", "src_ip"), _client_partial, _client_merge)
 # Per event minute and domain: estimated distinct clients.
-APPROX_CLIENTS = StreamStats(_approx_clients_partial, _approx_clients_merge)
+APPROX_CLIENTS = StreamStats(("minute", "sld"), _approx_clients_partial, _approx_clients_merge)
 # Per event minute, level and domain: estimated distinct names and clients.
-APPROX_LEVEL_SPACES = StreamStats(_level_partial, _level_merge)
+APPROX_LEVEL_SPACES = StreamStats(("minute", "level", "domain"), _level_partial, _level_merge)
 # Per event minute and domain: queries that the rule tree flags, and all queries.
-RULE_TREE_COUNTS = StreamStats(_rule_tree_partial, _rule_tree_merge)
+RULE_TREE_COUNTS = StreamStats(("minute", "sld"), _rule_tree_partial, _rule_tree_merge)
 # Per event minute and client address that sends amplifying queries: their number, share and names.
-AMPLIFICATION_SOURCES = StreamStats(_amplification_partial, _amplification_merge)
+AMPLIFICATION_SOURCES = StreamStats(("minute", "src_ip", "name"), _amplification_partial, _amplification_merge)
 # Per arrival minute: messages, and those with a parsable query.
 ARRIVAL_VOLUME = StreamStats(
-    _volume_partial, _volume_merge, lambda: F.col("arrival_minute") + F.expr("INTERVAL 1 MINUTE")
+    ("arrival_minute",), _volume_partial, _volume_merge, lambda: F.col("arrival_minute") + F.expr("INTERVAL 1 MINUTE")
 )
 
 
-def store_partials(batch: DataFrame, batch_id: int, stats: StreamStats, path: str) -> None:
-    """Store a batch's partial results and how far each partition had got, overwriting an earlier try."""
-    stats.partial(batch).write.mode("overwrite").parquet(f"{path}/partials/batch_id={batch_id}")
-    reached = batch.groupBy("topic", "msg_partition").agg(F.max("msg_time").alias("reached"))
-    reached.write.mode("overwrite").parquet(f"{path}/progress/batch_id={batch_id}")
+def add_batch(batch: DataFrame, batch_id: int, stats: StreamStats, path: str, partitions: int | None = None) -> None:
+    """Add a batch to the open minutes, and move the minutes that it closes to the final table.
+
+    ``partitions`` is the topic's number of partitions. Without it no minute
+    closes, since a partition not yet seen may still bring older messages.
+    """
+    spark = batch.sparkSession
+    partials = stats.partial(batch)
+    earlier = state_before(spark, path, batch_id, "open")
+    if earlier is not None:
+        partials = partials.unionByName(earlier.where(~passed(stats.final_at(), slowest_before(spark, path, batch_id))))
+    stats.combine(partials).write.mode("overwrite").parquet(f"{slot(path, batch_id)}/open")
+    reached = reached_with(batch, batch_id, path)
+    slowest = slowest_partition(reached, partitions)
+    closed = spark.read.parquet(f"{slot(path, batch_id)}/open").where(passed(stats.final_at(), slowest))
+    if slowest is not None and not closed.isEmpty():
+        stats.merge(closed).write.mode("overwrite").parquet(f"{path}/final/batch_id={batch_id}")
+    store_reached(reached, slowest, batch_id, path)
 
 
 def read_stats(spark: SparkSession, path: str, stats: StreamStats, final_only: bool = False) -> DataFrame:
-    """The merged result of all batches stored so far.
+    """The result over all batches stored so far.
 
     With ``final_only`` it leaves out rows that a later message may still
     change. A silent partition holds rows back but never loses one. A finite
     input that has ended needs no such wait.
     """
-    if not list_dir(spark, f"{path}/partials"):
+    last = last_stored(spark, path)
+    if last is None:
         return stats.merge(stats.partial(spark.createDataFrame([], MESSAGE_SCHEMA)))
-    merged = stats.merge(spark.read.parquet(f"{path}/partials").drop("batch_id"))
-    if not final_only:
-        return merged
-    reached = spark.read.parquet(f"{path}/progress").groupBy("topic", "msg_partition").agg(F.max("reached").alias("reached"))
-    slowest = reached.agg(F.unix_micros(F.min("reached"))).first()[0]
-    return merged.where(F.unix_micros(stats.final_at()) <= F.lit(slowest))
+    batch_id, slowest = last
+    still_open = spark.read.parquet(f"{slot(path, batch_id)}/open").where(~passed(stats.final_at(), slowest))
+    result = stats.merge(still_open.where(F.lit(not final_only)))
+    if path_exists(spark, f"{path}/final"):
+        final = spark.read.parquet(f"{path}/final").where(F.col("batch_id") <= batch_id)
+        result = final.select(*result.columns).unionByName(result)
+    return result

@@ -86,3 +86,30 @@ def classification_metrics(
 def misclassified(pred: DataFrame, label_col: str = "label", prediction_col: str = "prediction") -> DataFrame:
     """Rows whose prediction differs from the label; NULL labels drop out."""
     return pred.where(F.col(label_col) != F.col(prediction_col))
+
+
+# Alarm thresholds of the curve, in percent.
+THRESHOLDS = range(0, 101, 5)
+
+
+def threshold_curve(scored: DataFrame, label_col: str = "label", score_col: str = "p") -> DataFrame:
+    """``percent``, the confusion counts and both error rates at each alarm threshold.
+
+    A row is taken for an attack if its score is above ``percent`` / 100. Rows
+    are counted once, by the number of thresholds that they exceed; all
+    points of the curve are sums over those few counts.
+    """
+    above = sum((F.col(score_col) > t / 100).cast("int") for t in THRESHOLDS)
+    histogram = scored.groupBy(above.alias("_above")).agg(
+        F.count_if(F.col(label_col) == 1.0).alias("_attacks"), F.count_if(F.col(label_col) == 0.0).alias("_others")
+    )
+
+    def total(count: str, condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(count))), F.lit(0))
+
+    points = []
+    for i, percent in enumerate(THRESHOLDS):
+        alarm = F.col("_above") > i
+        cells = {"tp": ("_attacks", alarm), "fn": ("_attacks", ~alarm), "fp": ("_others", alarm), "tn": ("_others", ~alarm)}
+        points.append(F.struct(F.lit(percent).alias("percent"), *[total(*of).alias(c) for c, of in cells.items()]))
+    return with_error_rates(histogram.agg(F.array(*points).alias("_points")).select(F.inline("_points")))

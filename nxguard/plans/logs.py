@@ -16,9 +16,8 @@ from nxguard.functions.features import (
     name_length,
     name_level,
     rule_tree,
-    rule_tree_flag_count,
-    rule_tree_group_counts,
 )
+from nxguard.operators import episodes
 from nxguard.operators.features import add_name_features, label_by_victims
 from nxguard.operators.features import level_spaces as level_spaces_of
 from nxguard.operators.features import log_features as log_features_of
@@ -34,7 +33,9 @@ from nxguard.operators.ingest import (
 from nxguard.operators.namemodel import attach_log_score, score_names
 from nxguard.operators.stats import attach, client_stats, domain_stats, query_volume
 from nxguard.plans.common import bigram_model, log_lines, parsed_and_rejected, victims
-from nxguard.sources.store import TableStore, shared_dir
+from nxguard.sources.logs import read_log_files
+from nxguard.sources.store import TableStore, shared_dir, written_out
+from nxguard.sources.tables import VICTIM_DOMAINS, read_table
 
 QUERY_TABLE = "queries"
 QUARANTINE_TABLE = "quarantine"
@@ -130,6 +131,13 @@ def ingest_query_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.replace(parsed.select(*LINE_KEY, *QUERY_COLUMNS), QUERY_TABLE)
 
 
+def ingest_log_files(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Parse the text files below ``folder`` into the stored query table and the quarantine, replacing both."""
+    parsed, rejects = parse_query_lines(read_log_files(spark, folder))
+    store.replace(rejects.select("log_file", "line_no", "line", "reason"), QUARANTINE_TABLE)
+    return store.replace(parsed.select(*LINE_KEY, *QUERY_COLUMNS), QUERY_TABLE)
+
+
 def _per_group_rates(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     q = queries(spark, data_dir, ["minute", "sld", "name", "src_ip"]).select("minute", "sld", "name", "src_ip")
     return domain_stats(q, keys=("minute", "sld"), **kw)
@@ -258,16 +266,26 @@ def flagged_domains_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged rows are counted per group alongside the total, with no join
     back to the rows.
     """
-    q = queries(spark, data_dir, ["minute", "sld", "name"]).select("minute", "sld", "name")
-    nl, lv, ar = name_length(F.col("name")), name_level(F.col("name")), is_arpa(F.col("sld"))
-    g = q.groupBy("minute", "sld").agg(*rule_tree_group_counts(nl, lv, ar))
-    out = g.select(
-        "minute",
-        "sld",
-        rule_tree_flag_count(F.col("_total"), F.col("_not_arpa"), F.col("_long_shallow"), F.col("_long_any")).alias("flagged"),
-        F.col("_total").alias("total"),
-    )
-    return out.where(F.col("flagged") > 0)
+    return _domain_minutes(spark, data_dir).where(F.col("flagged") > 0)
+
+
+def _domain_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return episodes.domain_minutes(queries(spark, data_dir, ["minute", "sld", "name"]))
+
+
+def attack_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged minutes of each domain joined into attacks with start, end, size, peak, names and clients."""
+    return episodes.attack_episodes(shared_queries(spark, data_dir, ["minute", "sld", "name", "src_ip"]))
+
+
+def suppression_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per minute, the attack traffic stopped and ordinary queries lost by blocking each flagged domain a minute later."""
+    return episodes.suppression_replay(written_out(_domain_minutes(spark, data_dir)), victims(spark, data_dir))
+
+
+def victim_list_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The victim list against the logs: confirmed, quiet and new domains."""
+    return episodes.victim_list_review(_domain_minutes(spark, data_dir), read_table(spark, data_dir, VICTIM_DOMAINS))
 
 
 def incremental_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,14 @@ job that finds no saved forest trains it first.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nxguard.operators.evaluate import classification_metrics, confusion_matrix, misclassified, with_error_rates
+from nxguard.operators import drift
+from nxguard.operators.evaluate import (
+    classification_metrics, confusion_matrix, misclassified, threshold_curve, with_error_rates,
+)
 from nxguard.operators.features import REPORT_COLUMNS
 from nxguard.operators.models import (
     SCORING_FEATURES,
@@ -28,10 +32,11 @@ from nxguard.operators.models import (
 from nxguard.operators.split import split_train_test
 from nxguard.plans import logs as log_jobs
 from nxguard.plans.labelled import SPLIT_SEED, TRAIN_SHARE, feature_rows
-from nxguard.sources.store import TableStore
+from nxguard.sources.store import TableStore, written_out
 from nxguard.sources.tables import EVAL_QUERIES
 
 FOREST = "models/forest"
+LOG_FOREST = "models/forest_on_logs"
 PERCEPTRON = "models/perceptron"
 TREE = "models/tree"
 
@@ -70,7 +75,8 @@ def train_perceptron_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one depth-5 tree on the eight scoring features; report held-out metrics."""
     store = _store(spark, data_dir)
-    train, test = split_train_test(feature_rows(spark, data_dir), TRAIN_SHARE, SPLIT_SEED)
+    features = store.replace(feature_rows(spark, data_dir), "tree_features")
+    train, test = split_train_test(features, TRAIN_SHARE, SPLIT_SEED)
     model = fit(tree_pipeline(SCORING_FEATURES), train)
     save_model(model, store.path(TREE))
     return classification_metrics(predict(model, test))
@@ -95,6 +101,39 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("tp", "fn", "fp", "tn", "fnr", "fpr")
 
 
+def alarm_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missed attacks and false alarms of the saved forest on the second lab run, at each alarm threshold."""
+    scored = predict(saved_forest(spark, data_dir), feature_rows(spark, data_dir, EVAL_QUERIES))
+    return threshold_curve(scored.select("label", F.get(vector_to_array("probability"), 1).alias("p")))
+
+
+def retrain_forest_on_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forest trained on live logs beside the one from lab traffic, both judged on held-out log queries.
+
+    The new forest is saved under a name of its own; the earlier one stays.
+    """
+    store = _store(spark, data_dir)
+    line = F.concat_ws(":", "log_file", "line_no").alias("line")
+    features = store.replace(log_jobs.log_features(spark, data_dir).select("*", line), "retrain_features")
+    train, test = split_train_test(features, TRAIN_SHARE, SPLIT_SEED, id_col="line")
+    save_model(fit(forest_pipeline(TRAIN_FEATURES), train, order=["log_file", "line_no"]), store.path(LOG_FOREST))
+    forests = {"logs": load_model(store.path(LOG_FOREST)), "lab": saved_forest(spark, data_dir)}
+    judged = [
+        with_error_rates(confusion_matrix(predict(forest, test))).select(
+            F.lit(name).alias("model"), "tp", "fn", "fp", "tn", "fnr", "fpr"
+        )
+        for name, forest in forests.items()
+    ]
+    return judged[0].unionByName(judged[1])
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the forest has moved from the lab traffic to the live logs."""
+    lab, log = feature_rows(spark, data_dir), log_jobs.log_features(spark, data_dir)
+    sides = [written_out(rows.select(*TRAIN_FEATURES)) for rows in (lab, log)]
+    return drift.feature_drift(*sides, TRAIN_FEATURES, ("lab", "log"))
+
+
 def batch_score_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stored feature table of the second lab run with the saved forest."""
     store = _store(spark, data_dir)
@@ -106,7 +145,7 @@ def batch_score_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the forest in memory and after a save and load, per row."""
     store = _store(spark, data_dir)
-    features = feature_rows(spark, data_dir)
+    features = store.replace(feature_rows(spark, data_dir), "round_trip_features")
     train, _ = split_train_test(features, TRAIN_SHARE, SPLIT_SEED)
     model = fit(forest_pipeline(TRAIN_FEATURES), train)
     save_model(model, store.path(f"{FOREST}_round_trip"))

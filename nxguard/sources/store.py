@@ -43,6 +43,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def folder_path(spark: SparkSession, path: str) -> str:
+    """The folder's absolute path without scheme and host."""
+    p, fs = _hadoop_path(spark, path)
+    return fs.makeQualified(p).toUri().getPath()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _hadoop_path(spark, path)
     return bool(fs.exists(p))

@@ -18,8 +18,9 @@ def test_a_zero_factor_makes_the_score_zero_after_an_overflow(spark):
 
 def test_text_behind_the_envelope_gives_no_line(spark):
     # Made-up messages.
-    rows = spark.createDataFrame([('{"payload":"ok"} trailing',), (' {"payload":"ok"} \n',)], "value string")
-    assert [r.line for r in rows.select(unwrap_envelope(F.col("value")).alias("line")).collect()] == [None, "ok"]
+    wrong = ['{"payload":"ok"} trailing', '{"payload":"ok"} {}', '{"payload":"ok"}, {}', '{"payload":"ok"}]', '{"payload":"ok"}}', '{"payload":"ok"}, 22, {}']
+    rows = spark.createDataFrame([(v,) for v in [*wrong, ' {"payload":"ok"} \n']], "value string").coalesce(1)
+    assert [r.line for r in rows.select(unwrap_envelope(F.col("value")).alias("line")).collect()] == [None] * len(wrong) + ["ok"]
 
 
 def test_a_dataset_keeps_its_store_from_every_working_directory(tmp_path, monkeypatch):

@@ -76,12 +76,16 @@ def word_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return features[order], np.bincount(owners, minlength=len(words))
 
 
+# Text whose n-grams are counted at a time; they take over a hundred times its room.
+COUNTED_BYTES = 1 << 20
+
+
 def _count_features(n_langs: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(n_langs * N_FEATURES)
         for batch in batches:
             langs = batch.column(0).to_numpy(zero_copy_only=False)
-            for row, stop, data, offsets in text_chunks(batch.column(1)):
+            for row, stop, data, offsets in text_chunks(batch.column(1), COUNTED_BYTES):
                 words = split_words(data, offsets)
                 if not len(words.start):
                     continue

@@ -8,6 +8,7 @@ choices back gives the segmentation.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,6 +24,8 @@ SPACE_MARK = "▁"
 
 # Pieces decoded at a time; a longer text is decoded alone.
 PIECES_AT_ONCE = 1 << 20
+# Distinct words that a task remembers.
+WORDS_HELD = 400_000
 
 
 class PieceCodec:
@@ -62,7 +65,6 @@ class PieceCodec:
         self.cuts_at_space = not any(" " in t.lstrip(" ") for t in long)
         self.alone = np.zeros(256, bool)
         self.alone[[c for c in (9, 10, 11, 12, 13) if not any(chr(c) in t for t in long)]] = True
-        self.memo = WordMemo(self._encode_words)
 
     def segment(self, text: str) -> list[int]:
         """Ids of the best-scoring segmentation of one text."""
@@ -87,11 +89,16 @@ class PieceCodec:
                 at -= back[at][0]
         return out[::-1]
 
-    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        done = [self.segment(w.decode()) for w in words]
-        return np.array([i for ids in done for i in ids], np.int32), np.array([len(ids) for ids in done], np.int64)
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words as one array, and the number of ids of each word."""
+        ids, lengths = array("i"), array("q")
+        for word in words:
+            own = self.segment(word.decode())
+            ids.extend(own)
+            lengths.append(len(own))
+        return np.array(ids, np.int32), np.array(lengths, np.int64)
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, data: np.ndarray, offsets: np.ndarray, memo: WordMemo) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts as one array, and the number of ids of each text.
 
         As SentencePiece does, a space goes before each text that isn't empty.
@@ -107,7 +114,7 @@ class PieceCodec:
             blank, control = data == 32, self.alone[data]
             cuts = np.flatnonzero((blank[1:] & ~blank[:-1]) | control[1:] | control[:-1]) + 1
         words = split_ranges(data, offsets, np.ones(len(data), bool), cuts)
-        ids, per_word = self.memo.results(words)
+        ids, per_word = memo.results(words)
         return ids.astype(np.int32), np.diff(np.concatenate([[0], np.cumsum(per_word)])[words.first])
 
     def decode(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,9 +137,10 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = piece_codec(model_path)
+        memo = WordMemo(codec.encode_words, WORDS_HELD)
         for batch in batches:
             for row, stop, data, offsets in text_chunks(batch.column(1)):
-                ids, lengths = codec.encode(data, offsets)
+                ids, lengths = codec.encode(data, offsets, memo)
                 ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, stop - row), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))], names=["doc_id", "pieces"])
 

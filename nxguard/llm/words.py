@@ -125,11 +125,14 @@ class WordMemo:
 
     ``work`` takes a list of distinct words as bytes and returns their results
     as one flat array and the length of each. When more than ``limit`` words
-    are held, the memo starts afresh, which bounds its memory.
+    or ``room`` bytes of results are held, the memo starts afresh, which
+    bounds its memory. Make one for each task, so that it goes with the task.
     """
 
-    def __init__(self, work: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000):
-        self.work, self.limit = work, limit
+    def __init__(
+        self, work: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000, room: int = 64 << 20
+    ):
+        self.work, self.limit, self.room = work, limit, room
         self.clear()
 
     def clear(self) -> None:
@@ -149,7 +152,7 @@ class WordMemo:
     def slots(self, words: Words, fold: np.ndarray = SAME) -> np.ndarray:
         """Position of each word's result in ``lengths`` and ``starts``."""
         keys, first, back = np.unique(words.hashes(fold), return_index=True, return_inverse=True)
-        if len(self.keys) + len(keys) > self.limit:
+        if len(self.keys) + len(keys) > self.limit or (self.flat is not None and self.flat.nbytes > self.room):
             self.clear()
         at = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
         new = self.keys[at] != keys if len(self.keys) else np.ones(len(keys), bool)

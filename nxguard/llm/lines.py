@@ -9,6 +9,7 @@ that meet are verified with a banded bit-parallel edit distance.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,16 @@ MIN_BYTES = 20
 # Stands for a null doc_id, which comes before all others.
 NO_ID = -(1 << 63)
 
-ENTRY = np.dtype([("key", "u8"), ("line", "u8"), ("letters", "u8"), ("size", "i4"), ("indexed", "?")])
+ENTRY = np.dtype([("key", "u8"), ("line", "u8"), ("couples", "u8"), ("others", "u8"), ("size", "i4"), ("indexed", "?")])
 
-# Groups up to this many lines are compared pair by pair; larger ones are parted again by letters.
+PLACE = pa.struct([("doc_id", pa.int64()), ("version", pa.int64()), ("number", pa.int64())])
+SPELLED = pa.schema([("line", pa.int64()), ("place", PLACE), ("spelled", pa.string())])
+
+# Groups up to this many lines are compared pair by pair; larger ones are parted again by their couples of letters.
 SMALL_GROUP = 64
 
-_BIT = np.uint64(1) << (np.arange(256, dtype=np.uint64) % np.uint64(64))
-_BIT[10] = 0
+# An edit takes away or adds at most this many couples of neighbouring letters.
+COUPLES_OF_EDIT = 4
 
 
 def text_lines(data: np.ndarray, offsets: np.ndarray) -> Words:
@@ -42,6 +46,17 @@ def text_lines(data: np.ndarray, offsets: np.ndarray) -> Words:
     return split_ranges(data, offsets, data != 10)
 
 
+def odd_couples(data: np.ndarray, lines: Words) -> list[np.ndarray]:
+    """For each line twice 64 bits: whether couples of neighbouring letters that hash to this bit are odd in number."""
+    following = np.append(data[1:], np.uint8(10)).astype(np.uint64)
+    hashed = mix(data.astype(np.uint64) << np.uint64(8) | following)
+    bits = np.uint64(1) << (hashed & np.uint64(63))
+    bits[data == 10] = 0
+    bits[lines.end - 1] = 0
+    half = hashed >> np.uint64(6) & np.uint64(1)
+    return [np.bitwise_xor.reduceat(np.where(half == i, bits, np.uint64(0)), lines.start) for i in (0, 1)]
+
+
 def segments(sizes: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Begin and end of each of the ``edits + 1`` segments of lines of these sizes."""
     parts = edits + 1
@@ -70,59 +85,69 @@ def _emit_keys(edits: int, min_bytes: int):
                 lines = text_lines(data, offsets)
                 if not len(lines.start):
                     continue
-                letters = np.bitwise_xor.reduceat(_BIT[data], lines.start)
+                couples, others = odd_couples(data, lines)
                 hashes, first = np.unique(lines.hashes(), return_index=True)
                 size = (lines.end - lines.start)[first]
                 long = size >= min_bytes
                 hashes, first, size = hashes[long], first[long], size[long]
                 for keys, fits, indexed in segment_keys(data, lines.start[first], size, edits):
                     out = np.empty(len(keys), ENTRY)
-                    out["key"], out["line"], out["letters"] = keys, hashes[fits], letters[first[fits]]
+                    out["key"], out["line"] = keys, hashes[fits]
+                    out["couples"], out["others"] = couples[first[fits]], others[first[fits]]
                     out["size"], out["indexed"] = size[fits], indexed
                     yield out
 
     return emit
 
 
-def _close_pairs(group: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Lines of one key that an own segment and sizes allow to be near, and whose letters differ in few enough counts."""
-    if len(group) > SMALL_GROUP:
-        # An edit changes the parity of two letters at most, so near lines agree on one slice of the parities.
-        slices = 2 * edits + 1
-        for i in range(slices):
-            low, high = 64 * i // slices, 64 * (i + 1) // slices
-            part = (group["letters"] >> np.uint64(low)) & np.uint64((1 << (high - low)) - 1)
-            order = np.argsort(part, kind="stable")
-            at = np.flatnonzero(np.diff(part[order])) + 1
-            for own in np.split(order, at):
-                if len(own) > 1:
-                    yield from _compare(group[own], edits)
-    else:
-        yield from _compare(group, edits)
-
-
-def _compare(group: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for i in range(1, len(group)):
-        one, others = group[i], group[:i]
-        near = np.bitwise_count(others["letters"] ^ one["letters"]) <= 2 * edits
-        near &= (others["indexed"] | one["indexed"]) & (others["line"] != one["line"])
-        near &= np.abs(others["size"] - one["size"]) <= edits
+def _close_pairs(entries: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Lines of one key that an own segment and sizes allow to be near, and whose couples of letters differ in few enough bits.
+
+    ``entries`` are sorted by key. In a large group, the 128 bits are cut into two slices more than near lines can differ
+    in, so that near lines agree on two slices at least. Only lines that agree on the same two are compared. Groups
+    without a line that has the key as its own segment only look it up, and find nothing.
+    """
+    _, group, count = np.unique(entries["key"], return_inverse=True, return_counts=True)
+    met = np.bincount(group, entries["indexed"])[group] > 0
+    entries, large = entries[met], (count[group] > SMALL_GROUP)[met]
+    yield from _compare(entries[~large], entries["key"][~large], edits)
+    crowd = entries[large]
+    slices = COUPLES_OF_EDIT * edits // 2 + 1
+    masks = [np.uint64((1 << 64 * (i + 1) // slices) - (1 << 64 * i // slices)) for i in range(slices)]
+    parts = [mix(crowd[half] & mask) ^ np.uint64(i) for i, half in enumerate(("couples", "others")) for mask in masks]
+    for one, other in combinations(parts, 2) if len(crowd) else ():
+        part = mix(crowd["key"] ^ mix(one + np.uint64(3) * other))
+        order = np.argsort(part, kind="stable")
+        yield from _compare(crowd[order], part[order], edits)
+
+
+def _compare(entries: np.ndarray, group: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Compare each entry with the next of its group, then with the one after that, until no group is long enough."""
+    couples, most = np.ascontiguousarray(entries["couples"]), COUPLES_OF_EDIT * edits
+    at, gap = np.arange(len(entries)), 1
+    while True:
+        at = at[: np.searchsorted(at, len(entries) - gap)]
+        at = at[group[at] == group[at + gap]]
+        if not len(at):
+            return
+        apart = np.bitwise_count(couples[at] ^ couples[at + gap])
+        likely = np.flatnonzero(apart <= most)
+        one, other = entries[at[likely]], entries[at[likely] + gap]
+        near = apart[likely] + np.bitwise_count(one["others"] ^ other["others"]) <= most
+        near &= (one["indexed"] | other["indexed"]) & (one["line"] != other["line"])
+        near &= np.abs(one["size"] - other["size"]) <= edits
         if near.any():
-            found = others["line"][near]
-            yield np.minimum(found, one["line"]), np.maximum(found, one["line"])
+            found = one["line"][near], other["line"][near]
+            yield np.minimum(*found), np.maximum(*found)
+        gap += 1
 
 
 def _match_lines(edits: int):
     def match(entries: np.ndarray) -> pa.Table:
         entries = entries[np.lexsort((entries["indexed"], entries["line"], entries["key"]))]
-        begin = np.flatnonzero(np.diff(entries["key"], prepend=~entries["key"][:1]))
-        end = np.append(begin[1:], len(entries))
-        several = entries["line"][begin] != entries["line"][end - 1]
-        pairs = [(np.zeros(0, np.uint64),) * 2]
-        for a, b in zip(begin[several].tolist(), end[several].tolist()):
-            group = entries[a:b]
-            again = (group["line"][1:] == group["line"][:-1]) & (group["indexed"][1:] == group["indexed"][:-1])
-            pairs += _close_pairs(group[np.concatenate([[True], ~again])], edits)
+        again = np.zeros(len(entries), bool)
+        again[1:] = np.logical_and.reduce([entries[name][1:] == entries[name][:-1] for name in ("key", "line", "indexed")])
+        pairs = [(np.zeros(0, np.uint64),) * 2, *_close_pairs(entries[~again], edits)]
         found = np.unique(np.stack([np.concatenate(x) for x in zip(*pairs)]), axis=1).view(np.int64)
         return pa.table({"one": found[0], "other": found[1]})
 
@@ -186,15 +211,24 @@ def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(hashes[own].view(np.int64)), pa.array(doc[own]), pa.array(version[own]), pa.array(number[own])], names=["line", "doc_id", "version", "number"])
 
 
+def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wanted lines of each text, which is split once."""
+    for batch in batches:
+        for text, ids, version, wanted in zip(*(batch.column(name).to_pylist() for name in ("text", "doc_id", "version", "wanted"))):
+            lines = [line for line in text.split("\n") if line]
+            rows = [{"line": w["line"], "place": {"doc_id": ids, "version": version, "number": w["number"]}, "spelled": lines[w["number"]]} for w in wanted]
+            yield pa.RecordBatch.from_pylist(rows, SPELLED)
+
+
 def near_lines(docs: DataFrame, firsts: DataFrame, max_edits: int, min_bytes: int) -> DataFrame:
     """``line`` hashes of the distinct lines that have an earlier line within ``max_edits`` edits."""
     entries = firsts.count() * (max_edits + 1) * (max_edits + 2)
     pairs = match_buckets(docs.select("text"), _emit_keys(max_edits, min_bytes), bucket_count(entries), [], _match_lines(max_edits), "one long, other long")
     pairs = pairs.distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("one", "other")).alias("line")).distinct().join(firsts, "line")
-    spelled = F.get(F.filter(F.split("text", "\n"), lambda x: x != ""), F.col("number").cast("int"))
-    texts = docs.join(wanted, ["doc_id", "version"]).select("line", F.struct("doc_id", "version", "number").alias("place"), spelled.alias("spelled"))
-    texts = texts.where(F.col("spelled").isNotNull()).dropDuplicates(["line"])
+    wanted = wanted.groupBy("doc_id", "version").agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
+    texts = docs.select("doc_id", "version", "text").join(wanted, ["doc_id", "version"])
+    texts = texts.mapInArrow(_spell, "line long, place struct<doc_id: long, version: long, number: long>, spelled string").dropDuplicates(["line"])
     one, other = (texts.select(F.col("line").alias(n), F.struct("place", "line", "spelled").alias(f"{n}_text")) for n in ("one", "other"))
     both = pairs.join(one, "one").join(other, "other")
     later = F.greatest("one_text", "other_text")["line"].alias("later")

@@ -40,6 +40,12 @@ SMALL_GROUP = 64
 # An edit takes away or adds at most this many couples of neighbouring letters.
 COUPLES_OF_EDIT = 4
 
+# The bit of each couple, in one of two tables. A line feed before the other letter counts for nothing.
+_HASHED = mix(np.arange(1 << 16, dtype=np.uint64))
+_COUPLES = [np.where(_HASHED >> np.uint64(6) & np.uint64(1) == i, np.uint64(1) << (_HASHED & np.uint64(63)), np.uint64(0)) for i in (0, 1)]
+for _table in _COUPLES:
+    _table[10 << 8 : 11 << 8] = 0
+
 
 def text_lines(data: np.ndarray, offsets: np.ndarray) -> Words:
     """Lines of all texts that aren't empty."""
@@ -48,13 +54,14 @@ def text_lines(data: np.ndarray, offsets: np.ndarray) -> Words:
 
 def odd_couples(data: np.ndarray, lines: Words) -> list[np.ndarray]:
     """For each line twice 64 bits: whether couples of neighbouring letters that hash to this bit are odd in number."""
-    following = np.append(data[1:], np.uint8(10)).astype(np.uint64)
-    hashed = mix(data.astype(np.uint64) << np.uint64(8) | following)
-    bits = np.uint64(1) << (hashed & np.uint64(63))
-    bits[data == 10] = 0
-    bits[lines.end - 1] = 0
-    half = hashed >> np.uint64(6) & np.uint64(1)
-    return [np.bitwise_xor.reduceat(np.where(half == i, bits, np.uint64(0)), lines.start) for i in (0, 1)]
+    couple = data.astype(np.uint16) << np.uint16(8)
+    couple[:-1] |= data[1:]
+    out = []
+    for table in _COUPLES:
+        bits = table[couple]
+        bits[lines.end - 1] = 0
+        out.append(np.bitwise_xor.reduceat(bits, lines.start))
+    return out
 
 
 def segments(sizes: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndarray]]:

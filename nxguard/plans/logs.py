@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nxguard.functions.domain import LEVEL_NAMES
 from nxguard.functions.features import (
     is_arpa,
     is_nameserver,
@@ -43,6 +44,8 @@ QUARANTINE_TABLE = "quarantine"
 
 # From this many parsed columns on, the raw line is the smaller thing to shuffle.
 RAW_DEDUP_MIN_COLUMNS = 6
+# Lines of one task in jobs that make many rows of each line.
+LINES_PER_TASK = 50_000
 
 
 def queries(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -> DataFrame:
@@ -62,6 +65,18 @@ def queries(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -
     return distinct_lines(parsed.select(*LINE_KEY, *cols))
 
 
+def level_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed queries with their domain levels, for jobs that make a row of each level.
+
+    Lines are dealt into tasks by their number, so what a task holds of these
+    rows doesn't grow with the log. The same shuffle serves to drop lines read twice.
+    """
+    lines = log_lines(spark, data_dir)
+    dealt = lines.repartition(max(1, -(-lines.count() // LINES_PER_TASK)), *LINE_KEY)
+    parsed, _ = parse_query_lines(distinct_lines(dealt))
+    return parsed.select("minute", "name", "src_ip", *LEVEL_NAMES)
+
+
 def shared_queries(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:
     """Parsed queries for a job that reads them more than once.
 
@@ -182,14 +197,12 @@ def query_volume_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct names and clients per minute under each domain at every level."""
-    q = queries(spark, data_dir, ["minute", "name", "src_ip", "tld", "sld", "ld3", "ld4", "ld5"]).select("minute", "name", "src_ip", "tld", "sld", "ld3", "ld4", "ld5")
-    return level_spaces_of(q)
+    return level_spaces_of(level_queries(spark, data_dir))
 
 
 def level_spaces_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based estimate of :func:`level_spaces`, with fixed memory per group."""
-    q = queries(spark, data_dir, ["minute", "name", "src_ip", "tld", "sld", "ld3", "ld4", "ld5"]).select("minute", "name", "src_ip", "tld", "sld", "ld3", "ld4", "ld5")
-    return level_spaces_of(q, approx=True)
+    return level_spaces_of(level_queries(spark, data_dir), approx=True)
 
 
 def name_length_level(spark: SparkSession, data_dir: str) -> DataFrame:

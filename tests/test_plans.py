@@ -2,7 +2,10 @@
 
 import re
 
+import pytest
+
 from nxguard.plans import labelled, logs
+from nxguard.plans.common import log_lines
 
 
 def plan(df) -> str:
@@ -32,3 +35,12 @@ def test_approximate_spaces_use_mergeable_sketches(spark, sf_small):
     p = plan(logs.level_spaces_approx(spark, sf_small))
     assert "hll_sketch_agg" in p
     assert "count(distinct" not in p.lower()
+
+
+@pytest.mark.parametrize("job", [logs.level_spaces, logs.level_spaces_approx])
+def test_jobs_by_level_deal_lines_into_tasks_by_number(spark, sf_small, monkeypatch, job):
+    monkeypatch.setattr(logs, "LINES_PER_TASK", 100)
+    tasks = -(-log_lines(spark, sf_small).count() // 100)
+    p = plan(job(spark, sf_small))
+    assert tasks > 8
+    assert re.search(rf"hashpartitioning\(log_file#\d+, line_no#\d+L?, {tasks}\), REPARTITION_BY_NUM", p)

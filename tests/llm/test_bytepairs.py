@@ -79,3 +79,16 @@ def test_documents_equal_the_library(spark, sf_small, library):
     for r in rows:
         ids, digest, text = expected(library, texts[r.doc_id])
         assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (len(ids), digest, hashlib.sha256(text.encode()).hexdigest())
+
+
+def test_words_together_equal_the_library_in_both_ways_to_merge(library):
+    codec = byte_pair_codec(vocabulary_path(BYTE_VOCABULARY))
+    rng = random.Random(7)
+    words = ["".join(rng.choice("etaoinshr'é 1") for _ in range(rng.randrange(1, 40))).encode() for _ in range(5000)]
+    words += [MARK.encode(), b" ", b"'s", b"ab" * 200]
+    ids, counts = codec.encode_words(words)
+    expected_ids = [library.encode(w.decode(), add_special_tokens=False).ids for w in words]
+    assert counts.tolist() == [len(x) for x in expected_ids]
+    assert ids.tolist() == [i for x in expected_ids for i in x]
+    # Both ways to merge give the same ids.
+    assert all(codec.merge(w) == codec.merge_short(w) for w in words)

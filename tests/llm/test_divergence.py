@@ -4,11 +4,15 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from nxguard.llm.divergence import LOWER, TERM, UPPER, audit_sources
+from nxguard.llm.divergence import _sum_vectors, audit_sources
 from tests.conftest import data_root
 
+TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
 
 def by_hand(rows, top_terms=200):
     fold = str.maketrans(UPPER, LOWER)
@@ -55,6 +59,16 @@ def test_equals_the_definition(spark):
     assert compared(spark, rows, top_terms=2) == by_hand(rows, top_terms=2)
 
 
+def test_a_task_gives_one_row_for_each_group_and_word():
+    columns = ["group", "lang_key", "text"]
+    batches = [pa.RecordBatch.from_arrays([pa.array([g, g]), pa.array([7, 7]), pa.array(["A été a", "a b"])], names=columns) for g in (1, 2, 1)]
+    cells = [row for batch in _sum_vectors(iter(batches)) for row in batch.to_pylist()]
+    assert sorted((c["group"], c["term"], c["count"], c["docs"]) for c in cells) == [
+        (1, "a", 6, 4), (1, "b", 2, 2), (1, "été", 2, 2), (2, "a", 3, 2), (2, "b", 1, 1), (2, "été", 1, 1),
+    ]
+    assert len({c["index"] for c in cells}) == 3
+
+
 def test_no_word_and_no_row(spark):
     assert compared(spark, [("a", "en", "x"), ("b", "en", "y")]) == [("en", "x", "pair", "y", 0, 1), ("en", "y", "pair", "x", 0, 1)]
     assert compared(spark, []) == []

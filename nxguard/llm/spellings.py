@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nxguard.llm.words import LETTER, LOWER, Words, split_ranges, text_chunks
+from nxguard.llm.lines import COUPLES_OF_EDIT, odd_couples
+from nxguard.llm.words import LETTER, LOWER, Words, lean, split_ranges, text_chunks
 from nxguard.sources.store import shared_dir
 
 # First byte of the letters from U+00C0 to U+00FF in UTF-8. Each has two bytes.
@@ -40,7 +41,6 @@ LIST_GROWTH = 8
 MOST_FREQUENT = 1 << 20
 
 WORDS_PER_TASK = 20_000
-ENTRIES_PER_TASK = 50_000
 
 
 def letter_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
@@ -67,7 +67,7 @@ def count_words(docs: DataFrame, min_length: int = 5, min_count: int = 3) -> Dat
                 spelled = [raw[a:b] for a, b in zip(words.start[first].tolist(), words.end[first].tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(spelled, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())], names=["word", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "word string, n long")
+    counted = docs.select("text").mapInArrow(lean(count), "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
@@ -117,6 +117,12 @@ def variable_grams(data: np.ndarray, starts: np.ndarray, frequent: np.ndarray) -
     return place, kept[place], per_word - np.maximum.reduceat(over, starts[:-1])
 
 
+def couple_bits(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """64 bits for each marked word, of which one edit changes at most ``COUPLES_OF_EDIT``: the parity of its couples of neighbouring letters."""
+    one, other = odd_couples(data, Words(data, starts[:-1], starts[1:], starts[:0]))
+    return (one ^ other).view(np.int64)
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of rows of ``words`` (``id``, ``word``, both distinct) that are one edit apart, each pair once as ``a`` and ``b``.
 
@@ -130,7 +136,7 @@ def near_words(words: DataFrame) -> DataFrame:
     n_left = left.count()
     while n_left:
         dealt = left.repartition(-(-n_left // WORDS_PER_TASK), "id")
-        counts = dealt.select("word").mapInArrow(_count_grams, "gram long, places long").groupBy("gram").agg(F.sum("places").alias("places")).checkpoint()
+        counts = dealt.select("word").mapInArrow(lean(_count_grams), "gram long, places long").groupBy("gram").agg(F.sum("places").alias("places")).checkpoint()
         # So many grams at most can have more places than the limit.
         list_places = max(list_places, (counts.agg(F.sum("places")).first()[0] or 0) // MOST_FREQUENT)
         frequent = spark.sparkContext.broadcast(np.sort(counts.where(F.col("places") > list_places).select("gram").toArrow()["gram"].to_numpy()))
@@ -140,20 +146,19 @@ def near_words(words: DataFrame) -> DataFrame:
                 if len(batch):
                     data, starts = _marked(batch.column("word"))
                     place, gram, needed = variable_grams(data, starts, frequent.value)
-                    letters = np.bitwise_or.reduceat(np.int64(1) << (data & 63).astype(np.int64), starts[:-1])
+                    couples = couple_bits(data, starts)
                     word = np.searchsorted(starts, place, "right") - 1
-                    columns = [pa.array(gram), pa.array(place - starts[word]), batch.column("id").take(pa.array(word)), *[pa.array(x[word]) for x in (np.diff(starts), needed, letters)]]
-                    yield pa.RecordBatch.from_arrays(columns, names=["gram", "start", "id", "size", "needed", "letters"])
+                    columns = [pa.array(gram), pa.array(place - starts[word]), batch.column("id").take(pa.array(word)), *[pa.array(x[word]) for x in (np.diff(starts), needed, couples)]]
+                    yield pa.RecordBatch.from_arrays(columns, names=["gram", "start", "id", "size", "needed", "couples"])
 
-        lists = dealt.mapInArrow(index, "gram long, start long, id long, size long, needed long, letters long").checkpoint()
-        filled = lists.repartition(-(-n_left * 4 // ENTRIES_PER_TASK), "gram")
+        lists = dealt.mapInArrow(lean(index), "gram long, start long, id long, size long, needed long, couples long").checkpoint()
         # A gram that one edit leaves alone keeps its place, or moves by one if the edit before it adds a letter.
         shifts = F.explode(F.array(*[F.struct((F.col("size") + more).alias("size"), (F.col("start") + on).alias("start")) for more, on in ((0, 0), (1, 0), (1, 1))]))
-        one = filled.select("gram", shifts.alias("_at"), F.col("size").alias("size_a"), *[F.col(c).alias(f"{c}_a") for c in ("id", "needed", "letters")])
-        one = one.select("gram", "_at.size", "_at.start", "size_a", "id_a", "needed_a", "letters_a")
-        two = filled.select("gram", "size", "start", *[F.col(c).alias(f"{c}_b") for c in ("id", "needed", "letters")])
-        # One edit adds and removes at most one letter.
-        alike = "(id_a < id_b or size_a < size) and greatest(needed_a, needed_b) > 0 and bit_count(letters_a ^ letters_b) <= 2"
+        one = lists.select("gram", shifts.alias("_at"), F.col("size").alias("size_a"), *[F.col(c).alias(f"{c}_a") for c in ("id", "needed", "couples")])
+        one = one.select("gram", "_at.size", "_at.start", "size_a", "id_a", "needed_a", "couples_a")
+        two = lists.select("gram", "size", "start", *[F.col(c).alias(f"{c}_b") for c in ("id", "needed", "couples")])
+        # Most words that share a gram differ in more couples of letters than one edit can change, and go no further.
+        alike = f"(id_a < id_b or size_a < size) and greatest(needed_a, needed_b) > 0 and bit_count(couples_a ^ couples_b) <= {COUPLES_OF_EDIT}"
         met = one.join(two, ["gram", "size", "start"]).where(alike)
         shared = met.groupBy("id_a", "id_b").agg(F.count(F.lit(1)).alias("shared"), F.max(F.greatest("needed_a", "needed_b")).alias("needed"))
         likely = shared.where("shared >= needed").select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))

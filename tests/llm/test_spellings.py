@@ -4,10 +4,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from nxguard.llm import spellings
-from nxguard.llm.spellings import group_spellings
+from nxguard.llm.spellings import _marked, couple_bits, group_spellings
 
 
 def near(word, words):
@@ -74,3 +76,11 @@ def test_chains_ties_and_no_words(spark):
     assert grouped(spark, []) == []
     with pytest.raises(ValueError):
         grouped(spark, texts, min_length=1)
+
+
+def test_words_with_the_same_letters_are_told_apart_before_they_are_compared():
+    rng = random.Random(5)
+    words = ["".join(rng.choice(["th", "er", "in", "ti", "on", "é"]) for _ in range(rng.randrange(3, 7))) for _ in range(2000)]
+    own, near, other = (couple_bits(*_marked(pa.array(x))) for x in (words, [variants(rng, w) for w in words], words[1:] + words[:1]))
+    assert np.bitwise_count((own ^ near).view(np.uint64)).max() <= 4
+    assert (np.bitwise_count((own ^ other).view(np.uint64)) <= 4).mean() < 0.15
